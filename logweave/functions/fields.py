@@ -37,3 +37,14 @@ def first_group(line: Column, pattern: str) -> Column:
 def all_digits(c: Column) -> Column:
     """True when ``c`` is one or more ASCII digits."""
     return c.rlike("^[0-9]+$")
+
+
+def select_once(df, *cols: Column):
+    """Project ``cols`` (aliased columns) so that each is evaluated exactly once per row.
+
+    Catalyst pushes filters below projections by inlining the projected
+    expressions, so a filter on a parsed field would run the regular
+    expressions again. Projecting through ``inline(array(struct(...)))``
+    puts a generator between the two that filters cannot be pushed past.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))

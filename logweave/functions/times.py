@@ -10,21 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_FORMAT = "yyyyMMddHHmmss"
 
 
 def parse_compact_time(text: Column) -> Column:
-    """UTC timestamp of the first 14 characters of ``text``; NULL if shorter or impossible."""
+    """UTC timestamp of the first 14 characters of ``text``; NULL if shorter or impossible.
+
+    The fields are checked with integer arithmetic (month, day within the
+    month's length, hour, minute, second) and the instant is built from the
+    day number, which keeps the expression cheap and inside generated code.
+    """
     s = F.substring(text, 1, 14)
-    valid = (F.length(text) >= 14) & s.rlike("^[0-9]{14}$") & F.try_to_timestamp(
-        s, F.lit(TIME_FORMAT)).isNotNull()
 
     def part(pos: int, n: int) -> Column:
-        return F.substring(s, pos, n).cast("int")
-
-    ts = F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
-                              part(13, 2).cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(valid, ts)
+        return F.substring(s, pos, n).try_cast("int")
+
+    year, month, day, hour, minute, sec = (part(1, 4), part(5, 2), part(7, 2), part(9, 2),
+                                           part(11, 2), part(13, 2))
+    digits = (F.length(text) >= 14) & s.rlike("^[0-9]{14}$")
+    month_ok = digits & month.between(1, 12) & (year >= 1)
+    month_len = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    valid = (F.when(month_ok, day.between(F.lit(1), month_len)).otherwise(F.lit(False))
+             & (hour < 24) & (minute < 60) & (sec < 60))
+    date = F.make_date(year, month, day)
+    seconds = (F.unix_date(date).cast("long") * 86400 + hour * 3600 + minute * 60 + sec)
+    return F.when(valid, F.timestamp_seconds(seconds))
 
 
 def epoch_seconds(ts: Column) -> Column:

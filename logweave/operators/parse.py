@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.fields import first_group, keyed_field
+from logweave.functions.fields import first_group, keyed_field, select_once
 from logweave.functions.ip import DASHED_IP_PATTERN, LOOSE_IP_PATTERN, REQUEST_IP_PATTERN
 from logweave.functions.times import parse_compact_time
 
@@ -72,10 +72,10 @@ def with_device_event(lines: DataFrame, col: str = "line") -> DataFrame:
     yield nothing.
     """
     line = F.col(col)
-    return (lines
-            .withColumn("imei", first_group(line, IMEI_PATTERN))
-            .withColumn("event_time", parse_compact_time(first_group(line, LOGID_PATTERN)))
-            .filter(F.col("event_time").isNotNull()))
+    parsed = select_once(lines, *[F.col(c) for c in lines.columns],
+                         first_group(line, IMEI_PATTERN).alias("imei"),
+                         parse_compact_time(first_group(line, LOGID_PATTERN)).alias("event_time"))
+    return parsed.filter(F.col("event_time").isNotNull())
 
 
 def device_events(lines: DataFrame) -> DataFrame:
@@ -106,9 +106,9 @@ def onoff_fields(lines: DataFrame) -> DataFrame:
     """
     line = F.translate(F.col("line"), "\t", "")
     logid = first_group(line, LOGID_PATTERN)
-    return (keep_lines(lines, ["imei", "logid", "requestip"])
-            .select("line_id", first_group(line, IMEI_PATTERN).alias("imei"),
-                    logid.alias("_logid"), request_ip(line).alias("ip"))
+    return (select_once(keep_lines(lines, ["imei", "logid", "requestip"]),
+                        F.col("line_id"), first_group(line, IMEI_PATTERN).alias("imei"),
+                        logid.alias("_logid"), request_ip(line).alias("ip"))
             .filter(F.length("_logid") >= 10)
             .select("line_id", "imei", F.substring("_logid", 1, 8).alias("day_id"),
                     F.substring("_logid", 9, 2).alias("hour"), "ip"))
@@ -123,8 +123,8 @@ def click_fields(lines: DataFrame) -> DataFrame:
     """
     text = F.translate(F.col("line"), '"\\{\t', "")
     cols = {k: first_group(text, p) for k, p in CLICK_PATTERNS.items()}
-    return (keep_lines(lines, ["imei", "logid", "requestip"])
-            .select("line_id", *[c.alias(k) for k, c in cols.items()])
+    return (select_once(keep_lines(lines, ["imei", "logid", "requestip"]), F.col("line_id"),
+                        *[c.alias(k) for k, c in cols.items()])
             .filter(F.length("logid") >= 10)
             .select("line_id", F.substring("logid", 1, 8).alias("day_id"),
                     F.substring("logid", 9, 2).alias("hour_id"), "id", "name", "note",
@@ -134,8 +134,8 @@ def click_fields(lines: DataFrame) -> DataFrame:
 def api_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One column per API key (lower-case names), taken from the outer or escaped JSON."""
     line = F.col("line")
-    return lines.select(*(keep or ["line_id"]),
-                        *[keyed_field(line, k).alias(k.lower()) for k in API_KEYS])
+    return select_once(lines, *[F.col(c) for c in (keep or ["line_id"])],
+                       *[keyed_field(line, k).alias(k.lower()) for k in API_KEYS])
 
 
 def search_fields(lines: DataFrame) -> DataFrame:

@@ -44,7 +44,10 @@ def with_neighbours(seconds: DataFrame, key: str = "imei", cross_days: bool = Tr
     s = s.withColumn("_prev", F.lag("_t").over(w)).withColumn("_next", F.lead("_t").over(w))
     if not cross_days:
         return s
-    days = s.groupBy(key, "_d").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    # Day boundaries come from the window output (first and last second of each
+    # day), so the summary reuses the same shuffle instead of parsing again.
+    edges = s.filter(F.col("_prev").isNull() | F.col("_next").isNull())
+    days = edges.groupBy(key, "_d").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     wd = Window.partitionBy(key).orderBy("_d")
     days = days.select(key, "_d", F.lag("_last").over(wd).alias("_day_prev"),
                        F.lead("_first").over(wd).alias("_day_next"))
