@@ -63,8 +63,9 @@ def drop_exit_events(lines: DataFrame, col: str = "line") -> DataFrame:
     return lines.filter(~F.col(col).contains(EXIT_MARK))
 
 
-def with_device_event(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Add ``imei`` and ``event_time`` and keep only lines that yield an event.
+def with_device_event(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
+                      col: str = "line") -> DataFrame:
+    """``keep`` columns plus ``imei`` and ``event_time``, for lines that yield an event.
 
     ``imei`` is the first escaped imei whose value is ASCII letters or digits,
     else ``''``; ``event_time`` is the first 14 logid characters read as UTC.
@@ -72,20 +73,21 @@ def with_device_event(lines: DataFrame, col: str = "line") -> DataFrame:
     yield nothing.
     """
     line = F.col(col)
-    parsed = select_once(lines, *[F.col(c) for c in lines.columns],
+    parsed = select_once(lines, *[F.col(c) for c in keep],
                          first_group(line, IMEI_PATTERN).alias("imei"),
                          parse_compact_time(first_group(line, LOGID_PATTERN)).alias("event_time"))
     return parsed.filter(F.col("event_time").isNotNull())
 
 
-def device_events(lines: DataFrame) -> DataFrame:
-    """``(line_id, imei, event_time)`` for every on/off line that yields a device event."""
-    return with_device_event(lines).select("line_id", "imei", "event_time")
+def device_events(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """``keep`` columns (``line_id`` by default), ``imei`` and ``event_time`` for every
+    on/off line that yields a device event."""
+    return with_device_event(lines, keep)
 
 
-def kept_device_events(lines: DataFrame) -> DataFrame:
-    """Device events of lines holding ``logid`` and ``imei`` that are not exit events."""
-    return device_events(drop_exit_events(keep_lines(lines, ["logid", "imei"])))
+def kept_device_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(imei, event_time)`` of lines holding ``logid`` and ``imei`` that are not exit events."""
+    return device_events(drop_exit_events(keep_lines(lines, ["logid", "imei"])), keep)
 
 
 def event_type(line: Column) -> Column:

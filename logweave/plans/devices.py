@@ -63,7 +63,7 @@ def anchored_online_time(spark: SparkSession, base: str, out: str | None = None)
     Rows are also written as ``imei,logins,total_seconds`` text under ``out``.
     """
     out = out or run_dir(spark, "anchored_online_time")
-    events = parse_device_events(keep_lines(_onoff(spark, base), ["logid", "imei"]))
+    events = parse_device_events(keep_lines(_onoff(spark, base), ["logid", "imei"]), keep=())
     result = S.anchored_sessions(events)
     write_tuples(result.orderBy("imei"), out)
     return read_delimited(spark, out, ["imei", "logins", "total_seconds"], ",",
@@ -90,7 +90,7 @@ def device_daily_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def device_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
     """First and last event, number of events and active UTC days per device."""
-    ev = parse_device_events(_onoff(spark, base))
+    ev = parse_device_events(_onoff(spark, base), keep=())
     return ev.groupBy("imei").agg(
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
         F.count(F.lit(1)).alias("n_events"),
@@ -99,7 +99,7 @@ def device_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
 
 def _device_days(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (device, UTC day) pairs of all device events, device '' excluded."""
-    ev = parse_device_events(_onoff(spark, base)).filter(F.col("imei") != "")
+    ev = parse_device_events(_onoff(spark, base), keep=()).filter(F.col("imei") != "")
     return ev.select("imei", utc_date(F.col("event_time")).alias("day")).distinct()
 
 
@@ -131,7 +131,7 @@ def daily_retention(spark: SparkSession, base: str) -> DataFrame:
 
 def onoff_type_daily(spark: SparkSession, base: str) -> DataFrame:
     """App starts, heartbeats and exits (by escaped type value) per UTC day, with devices."""
-    ev = with_device_event(_onoff(spark, base)).select(
+    ev = with_device_event(_onoff(spark, base), keep=("line",)).select(
         "imei", utc_day(F.col("event_time")).alias("day_id"), event_type(F.col("line")).alias(
             "type"))
     return ev.groupBy("day_id", "type").agg(F.count(F.lit(1)).alias("lines"),
@@ -140,7 +140,7 @@ def onoff_type_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base: str, late_seconds: int = 3600) -> DataFrame:
     """Per event day: lines, lines arriving over an hour late, and the largest delay."""
-    ev = with_device_event(_onoff(spark, base))
+    ev = with_device_event(_onoff(spark, base), keep=("received_at",))
     delay = F.unix_seconds("received_at") - F.unix_seconds("event_time")
     return (ev.select(utc_day(F.col("event_time")).alias("day_id"), delay.alias("delay"))
             .groupBy("day_id").agg(F.count(F.lit(1)).alias("lines"),
@@ -159,7 +159,7 @@ def approx_gap_quantiles(spark: SparkSession, base: str, accuracy: int = 10000)
 
 def device_event_counts(spark: SparkSession, base: str) -> DataFrame:
     """Number of device events per imei (all on/off lines, no type filter)."""
-    return count_by(parse_device_events(_onoff(spark, base)), ["imei"], "onoff_events")
+    return count_by(parse_device_events(_onoff(spark, base), keep=()), ["imei"], "onoff_events")
 
 
 def province_online_time(spark: SparkSession, base: str) -> DataFrame:
@@ -173,8 +173,8 @@ def province_online_time(spark: SparkSession, base: str) -> DataFrame:
     from logweave.plans.common import geo_dimension
 
     lines = drop_exit_events(keep_lines(_onoff(spark, base), ["logid", "imei"]))
-    ev = with_device_event(lines).select("line_id", "imei", "event_time",
-                                         request_ip(F.col("line")).alias("ip"))
+    ev = with_device_event(lines, keep=("line_id", "line")).select(
+        "line_id", "imei", "event_time", request_ip(F.col("line")).alias("ip"))
     ev = locate_codes(ev, geo_dimension(spark, base), "ip", guard="length")
     per_sec = ev.groupBy("imei", F.unix_seconds("event_time").alias("_t")).agg(
         F.count(F.lit(1)).alias("_n"), F.max_by("province_code", "line_id").alias("_last_prov"))

@@ -26,3 +26,8 @@ def duplicate_line_report(spark: SparkSession, base: str) -> DataFrame:
     """Repeated log lines per log table."""
     parts = [repeated_lines(table(spark, base, t), t) for t in LOG_TABLES]
     return reduce(DataFrame.unionByName, parts)
+
+
+def repeated_lines_of(spark: SparkSession, base: str, name: str) -> list:
+    """The repeated-line figures of one log table, as rows."""
+    return repeated_lines(table(spark, base, name), name).collect()
