@@ -75,8 +75,10 @@ def with_device_event(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
     line = F.col(col)
     parsed = select_once(lines, *[F.col(c) for c in keep],
                          first_group(line, IMEI_PATTERN).alias("imei"),
-                         parse_compact_time(first_group(line, LOGID_PATTERN)).alias("event_time"))
-    return parsed.filter(F.col("event_time").isNotNull())
+                         first_group(line, LOGID_PATTERN).alias("_logid"))
+    timed = select_once(parsed, *[F.col(c) for c in keep], F.col("imei"),
+                        parse_compact_time(F.col("_logid")).alias("event_time"))
+    return timed.filter(F.col("event_time").isNotNull())
 
 
 def device_events(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -106,11 +108,14 @@ def onoff_fields(lines: DataFrame) -> DataFrame:
     text, without date checks. Lines whose logid is missing or shorter than 10
     characters are dropped.
     """
-    line = F.translate(F.col("line"), "\t", "")
-    logid = first_group(line, LOGID_PATTERN)
-    return (select_once(keep_lines(lines, ["imei", "logid", "requestip"]),
-                        F.col("line_id"), first_group(line, IMEI_PATTERN).alias("imei"),
-                        logid.alias("_logid"), request_ip(line).alias("ip"))
+    raw = F.col("line")
+    cleaned = (keep_lines(lines, ["imei", "logid", "requestip"])
+               .select("line_id", F.when(raw.contains("\t"), F.translate(raw, "\t", ""))
+                       .otherwise(raw).alias("_clean")))
+    line = F.col("_clean")
+    return (select_once(cleaned, F.col("line_id"), first_group(line, IMEI_PATTERN).alias("imei"),
+                        first_group(line, LOGID_PATTERN).alias("_logid"),
+                        request_ip(line).alias("ip"))
             .filter(F.length("_logid") >= 10)
             .select("line_id", "imei", F.substring("_logid", 1, 8).alias("day_id"),
                     F.substring("_logid", 9, 2).alias("hour"), "ip"))
@@ -123,10 +128,11 @@ def click_fields(lines: DataFrame) -> DataFrame:
     patterns rely on the key order of the click payload. Lines whose logid has
     fewer than 10 characters are dropped.
     """
-    text = F.translate(F.col("line"), '"\\{\t', "")
+    cleaned = (keep_lines(lines, ["imei", "logid", "requestip"])
+               .select("line_id", F.translate(F.col("line"), '"\\{\t', "").alias("_text")))
+    text = F.col("_text")
     cols = {k: first_group(text, p) for k, p in CLICK_PATTERNS.items()}
-    return (select_once(keep_lines(lines, ["imei", "logid", "requestip"]), F.col("line_id"),
-                        *[c.alias(k) for k, c in cols.items()])
+    return (select_once(cleaned, F.col("line_id"), *[c.alias(k) for k, c in cols.items()])
             .filter(F.length("logid") >= 10)
             .select("line_id", F.substring("logid", 1, 8).alias("day_id"),
                     F.substring("logid", 9, 2).alias("hour_id"), "id", "name", "note",

@@ -62,13 +62,22 @@ def _last_gap(gap: int) -> Column:
     return F.when(F.col("_next").isNotNull() & (g < gap), g).otherwise(F.lit(0)).cast("long")
 
 
+def neighbours(events: DataFrame, key: str = "imei") -> DataFrame:
+    """Distinct seconds per key with their counts and previous/next seconds."""
+    return with_neighbours(per_second(events, key), key)
+
+
 def event_dwell(events: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
     """One row per event: seconds to the device's next later event when under ``gap``, else 0.
 
     Among events with equal time, all but one get 0 and one gets the gap to the
     next later event, so the multiset of rows does not depend on tie order.
     """
-    s = with_neighbours(per_second(events, key), key)
+    return dwell_rows(neighbours(events, key), gap, key)
+
+
+def dwell_rows(s: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
+    """Per-event dwell rows from the output of :func:`neighbours`."""
     return (s.select(key, "_t", "_n", _last_gap(gap).alias("_dwell"),
                      F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_k"))
             .select(key, F.timestamp_seconds("_t").alias("event_time"),
@@ -78,7 +87,11 @@ def event_dwell(events: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> D
 
 def session_summary(events: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
     """``(key, logins, online_seconds)``: 1 + gaps of at least ``gap``; sum of shorter gaps."""
-    s = with_neighbours(per_second(events, key), key)
+    return summary_rows(neighbours(events, key), gap, key)
+
+
+def summary_rows(s: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
+    """Per-key logins and online seconds from the output of :func:`neighbours`."""
     g = F.col("_next") - F.col("_t")
     return s.groupBy(key).agg(
         (F.lit(1) + F.count_if(g >= gap)).cast("long").alias("logins"),

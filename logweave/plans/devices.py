@@ -46,13 +46,16 @@ def online_time_report(spark: SparkSession, base: str, out: str | None = None) -
     The returned rows are read back from ``<out>/sum``.
     """
     out = out or run_dir(spark, "online_time")
-    events = kept_device_events(_onoff(spark, base))
-    detail = S.event_dwell(events).select(
-        "imei", F.date_format(F.to_utc_timestamp("event_time", F.current_timezone()),
-                              "yyyyMMddHHmmss").alias("t"), "dwell_seconds")
-    write_tuples(detail.orderBy("imei", "t"), f"{out}/detail")
-    summary = S.session_summary(events)
-    write_tuples(summary.orderBy("imei"), f"{out}/sum")
+    # Both outputs derive from the same per-second neighbours: compute them once.
+    s = S.neighbours(kept_device_events(_onoff(spark, base))).persist()
+    try:
+        detail = S.dwell_rows(s).select(
+            "imei", F.date_format(F.to_utc_timestamp("event_time", F.current_timezone()),
+                                  "yyyyMMddHHmmss").alias("t"), "dwell_seconds")
+        write_tuples(detail.orderBy("imei", "t"), f"{out}/detail")
+        write_tuples(S.summary_rows(s).orderBy("imei"), f"{out}/sum")
+    finally:
+        s.unpersist()
     return read_delimited(spark, f"{out}/sum", ["imei", "logins", "online_seconds"], ",",
                           {"logins": "long", "online_seconds": "long"})
 

@@ -41,11 +41,14 @@ def onoff_traffic_load(spark: SparkSession, base: str, out: str | None = None) -
     """
     out = out or run_dir(spark, "onoff_traffic")
     lines = table(spark, base, "onoff_lines")
-    fact = onoff_fact(located_onoff(lines, validated_geo(spark, base)))
+    fact = onoff_fact(located_onoff(lines, validated_geo(spark, base))).persist()
     path = f"{out}/app2.parquet"
-    write_parquet(fact, path)
+    try:
+        before = traffic_summary(fact).collect()[0]
+        write_parquet(fact, path)
+    finally:
+        fact.unpersist()
     stored = read_parquet(spark, path)
-    before = traffic_summary(fact).collect()[0]
     after = traffic_summary(stored).collect()[0]
     print(f"onoff traffic summary before={before.asDict()} after={after.asDict()}")
     if before != after:
