@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.session import shared_dir
+
 ONOFF_FACT_KEYS = ["imei", "day_id", "hour", "ip", "region_code", "latn_code"]
 CLICK_FACT_KEYS = ["day_id", "hour_id", "id", "name", "note", "channelno", "imei", "requestip",
                    "region_code", "latn_code", "querynum"]
@@ -85,6 +87,7 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataF
     rows are checkpointed to the shared checkpoint folder so that partition
     sizes and positions come from one and the same materialisation.
     """
+    shared_dir(df.sparkSession)
     ordered = (df.orderBy(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))

@@ -17,8 +17,16 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan raw text logs (plain or compressed, e.g. bzip2) as one ``line`` per row."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Scan raw text logs (plain or compressed, e.g. bzip2) into the stored log-table shape.
+
+    Returns ``line_id`` (unique per line), ``received_at`` (the modification
+    time of the file the line came from) and ``line``, so the jobs run on raw
+    text folders as they do on stored tables.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -36,8 +44,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _text_line(cols: list[str | Column], sep: str) -> Column:
-    return F.concat_ws(sep, *[F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))
-                              .cast("string") for c in cols])
+    return F.concat_ws(sep, *[F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"),
+                                         F.lit("")) for c in cols])
 
 
 def write_tsv(df: DataFrame, path: str, cols: list[str] | None = None,
@@ -56,8 +64,17 @@ def write_tuples(df: DataFrame, path: str, cols: list[str] | None = None,
 
 def read_delimited(spark: SparkSession, path: str, names: list[str], sep: str,
                    types: dict[str, str] | None = None) -> DataFrame:
-    """Read back text written by :func:`write_tsv` or :func:`write_tuples`."""
+    """Read back text written by :func:`write_tsv` or :func:`write_tuples`.
+
+    Typed columns use ``try_cast``, so the empty field written for a NULL
+    number reads back as NULL.
+    """
     parts = F.split(F.col("value"), sep, -1)
     types = types or {}
-    return spark.read.text(path).select(*[
-        F.get(parts, i).cast(types.get(n, "string")).alias(n) for i, n in enumerate(names)])
+
+    def field(i: int, name: str):
+        value = F.get(parts, i)
+        kind = types.get(name, "string")
+        return (value if kind == "string" else value.try_cast(kind)).alias(name)
+
+    return spark.read.text(path).select(*[field(i, n) for i, n in enumerate(names)])
