@@ -137,26 +137,147 @@ def anchored_sessions(events: DataFrame, gap: int = ANCHOR_GAP, key: str = "imei
 
     Starting with the anchor at the first event, 1 login and 1 second, every
     later event adds its distance to the anchor; a distance of at least ``gap``
-    also counts a login and moves the anchor to that event. The anchor chain
-    is inherently sequential, so it runs as one ``aggregate`` over the key's
-    sorted distinct seconds; that array is bounded by the seconds in the log's
-    span, not by the number of lines.
+    also counts a login and moves the anchor to that event.
+
+    The anchor chain is sequential, but a day only depends on the anchor it
+    inherits through its *first* anchor, and an inherited anchor lies before
+    midnight, so that first anchor is one of the day's events in its first
+    ``gap`` seconds or the first event after them. Stage one therefore works
+    per (key, day) - at most 86,400 distinct seconds - and emits, for each
+    such candidate, the chain's logins, seconds and last anchor, plus the
+    events before it. Stage two walks each key's days in order and picks one
+    candidate per day: at most (days x (gap + 2)) small rows per key.
     """
-    s = per_second(events, key)
-    arr = F.sort_array(F.collect_list(F.struct(F.col("_t"), F.col("_n"))))
-    init = F.struct(F.get(arr, 0)["_t"].alias("anchor"), F.lit(1).cast("long").alias("logins"),
-                    F.lit(1).cast("long").alias("total"))
-
-    def step(acc: Column, x: Column) -> Column:
-        d = x["_t"] - acc["anchor"]
-        jump = d >= gap
-        return F.struct(F.when(jump, x["_t"]).otherwise(acc["anchor"]).alias("anchor"),
-                        (acc["logins"] + F.when(jump, 1).otherwise(0)).alias("logins"),
-                        (acc["total"] + F.when(jump, d).otherwise(d * x["_n"])).alias("total"))
-
-    res = s.groupBy(key).agg(F.aggregate(arr, init, step).alias("_r"))
-    return res.select(key, F.col("_r.logins").cast("long").alias("logins"),
-                      F.col("_r.total").cast("long").alias("total_seconds"))
+    s = per_second(events, key).withColumn("_d", F.floor(F.col("_t") / DAY_SECONDS))
+    days = (s.repartition(key, "_d").sortWithinPartitions(key, "_d", "_t")
+            .mapInPandas(_day_candidates(gap, key),
+                         f"{key} string, _d long, cand long, k long, s long, logins long, "
+                         "total long, last long"))
+    walked = (days.repartition(key).sortWithinPartitions(key, "_d", "cand")
+              .mapInPandas(_walk_days(gap, key),
+                           f"{key} string, logins long, total_seconds long"))
+    return walked
+
+
+def _group_reader():
+    """A reader of key runs, built inside a function so tasks receive it by value."""
+
+    def groups(batches, key_cols):
+        """Yield ``(key tuple, {column: list})`` for runs of equal keys in key-sorted batches."""
+        import pandas as pd
+
+        pending = None
+        for batch in batches:
+            if pending is not None:
+                batch = pd.concat([pending, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            cols = {c: batch[c].tolist() for c in batch.columns}
+            keys = list(zip(*[cols[c] for c in key_cols]))
+            start = 0
+            last_start = max(i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1])
+            for i in range(1, last_start + 1):
+                if keys[i] != keys[i - 1]:
+                    yield keys[start], {c: v[start:i] for c, v in cols.items()}
+                    start = i
+            pending = batch.iloc[last_start:].reset_index(drop=True)
+        if pending is not None and not pending.empty:
+            cols = {c: pending[c].tolist() for c in pending.columns}
+            yield tuple(cols[c][0] for c in key_cols), cols
+
+    return groups
+
+
+def _day_candidates(gap: int, key: str):
+    """Per (key, day) transfer rows; self-contained so tasks need only pandas."""
+    groups = _group_reader()
+
+    def run(batches):
+        import bisect
+
+        import pandas as pd
+
+        cols = [key, "_d", "cand", "k", "s", "logins", "total", "last"]
+
+        def frame(rows):
+            return pd.DataFrame(rows, columns=cols).astype({"cand": "Int64", "last": "Int64"})
+
+        rows = []
+        for (k, d), g in groups(batches, [key, "_d"]):
+            t, n = g["_t"], g["_n"]
+            size, d0 = len(t), d * 86400
+            pn, ptn = [0] * (size + 1), [0] * (size + 1)
+            for i in range(size):
+                pn[i + 1] = pn[i] + n[i]
+                ptn[i + 1] = ptn[i] + (t[i] - d0) * n[i]
+            # Chain from every position, backwards: next anchor, logins, seconds, last anchor.
+            logins, total, last = [0] * size, [0] * size, [0] * size
+            for p in range(size - 1, -1, -1):
+                j = bisect.bisect_left(t, t[p] + gap, p + 1)
+                seg = (ptn[j] - ptn[p]) - (t[p] - d0) * (pn[j] - pn[p])
+                if j >= size:
+                    logins[p], total[p], last[p] = 1, seg, t[p]
+                else:
+                    logins[p] = 1 + logins[j]
+                    total[p] = seg + (t[j] - t[p]) + total[j]
+                    last[p] = last[j]
+            after = bisect.bisect_left(t, d0 + gap)
+            rows += [(k, d, t[p], pn[p], ptn[p], logins[p], total[p], last[p])
+                     for p in range(min(after + 1, size))]
+            rows.append((k, d, None, pn[size], ptn[size], 0, 0, None))
+            if len(rows) >= 10000:
+                yield frame(rows)
+                rows = []
+        if rows:
+            yield frame(rows)
+
+    return run
+
+
+def _walk_days(gap: int, key: str):
+    """Per-key walk over the day transfer rows; self-contained for the tasks."""
+    groups = _group_reader()
+
+    def run(batches):
+        import bisect
+
+        import pandas as pd
+
+        out = []
+        for (k,), g in groups(batches, [key]):
+            anchor, logins, total = None, 0, 0
+            i, size = 0, len(g["_d"])
+            while i < size:
+                j = i
+                while j < size and g["_d"][j] == g["_d"][i]:
+                    j += 1
+                d0 = int(g["_d"][i]) * 86400
+                rows = [r for r in range(i, j) if not pd.isna(g["cand"][r])]
+                none = next(r for r in range(i, j) if pd.isna(g["cand"][r]))
+                rows.sort(key=lambda r: g["cand"][r])
+                times = [int(g["cand"][r]) for r in rows]
+                i = j
+                if anchor is None:
+                    r = rows[0]
+                    logins, total, anchor = g["logins"][r], 1 + g["total"][r], int(g["last"][r])
+                    continue
+                pick = bisect.bisect_left(times, anchor + gap)
+                if pick >= len(rows):
+                    total += g["s"][none] + g["k"][none] * (d0 - anchor)
+                    continue
+                r = rows[pick]
+                total += (g["s"][r] + g["k"][r] * (d0 - anchor) + (times[pick] - anchor)
+                          + g["total"][r])
+                logins += g["logins"][r]
+                anchor = int(g["last"][r])
+            out.append((k, int(logins), int(total)))
+            if len(out) >= 10000:
+                yield pd.DataFrame(out, columns=[key, "logins", "total_seconds"])
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=[key, "logins", "total_seconds"])
+
+    return run
 
 
 def timelines(events: DataFrame, key: str = "imei") -> DataFrame:
