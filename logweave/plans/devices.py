@@ -200,3 +200,17 @@ def cross_log_devices(spark: SparkSession, base: str) -> DataFrame:
     onoff = device_event_counts(spark, base).filter(F.col("imei") != "")
     clicks = click_counts_per_device(spark, base).filter(F.col("imei") != "")
     return onoff.join(clicks, "imei").select("imei", "onoff_events", "clicks")
+
+
+def device_hourly_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    """Events and distinct devices per UTC weekday (1 = Monday) and hour, for capacity planning.
+
+    Every on/off line with a device event counts (no type filter, device ''
+    included).
+    """
+    ev = parse_device_events(_onoff(spark, base), keep=())
+    secs = F.unix_seconds("event_time")
+    weekday = ((F.dayofweek(utc_date(F.col("event_time"))) + 5) % 7 + 1).cast("int")
+    hour = F.floor(F.pmod(secs, F.lit(86400)) / 3600).cast("int")
+    return ev.groupBy(weekday.alias("weekday"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("imei").alias("devices"))
