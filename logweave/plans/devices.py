@@ -47,6 +47,7 @@ def online_time_report(spark: SparkSession, base: str, out: str | None = None) -
     """
     out = out or run_dir(spark, "online_time")
     # Both outputs derive from the same per-second neighbours: compute them once.
+    quantiles = GAP_QUANTILES
     s = S.neighbours(kept_device_events(_onoff(spark, base))).persist()
     try:
         detail = S.dwell_rows(s).select(
@@ -151,13 +152,39 @@ def late_arrivals(spark: SparkSession, base: str, late_seconds: int = 3600) -> D
                                    F.max("delay").cast("long").alias("max_delay_seconds")))
 
 
+GAP_QUANTILES = (0.5, 0.9, 0.99)
+
+
 def approx_gap_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of per-device gaps between events."""
-    g = S.gaps(kept_device_events(_onoff(spark, base)))
-    q = F.percentile_approx(F.col("gap").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    return g.agg(q.alias("_q")).select(
-        F.get("_q", 0).cast("double").alias("p50"), F.get("_q", 1).cast("double").alias("p90"),
-        F.get("_q", 2).cast("double").alias("p99"))
+    """Approximate median, 90th and 99th percentile of per-device gaps between events.
+
+    Repeated events of one second only add gaps of 0, so the gaps are the
+    ``Z`` zeros of repeated seconds followed by the ``M`` gaps between distinct
+    seconds (all positive). A quantile whose rank falls among the zeros is 0;
+    otherwise it is the matching quantile of the distinct-second gaps, taken
+    with ``percentile_approx``. Nothing is expanded per event.
+    """
+    quantiles = GAP_QUANTILES
+    s = S.neighbours(kept_device_events(_onoff(spark, base))).persist()
+    try:
+        zeros, gaps_n = s.agg(F.sum(F.col("_n") - 1), F.count("_next")).first()
+        zeros, gaps_n = int(zeros or 0), int(gaps_n or 0)
+        total = zeros + gaps_n
+        values: list[float | None] = [None] * len(quantiles)
+        inner = [(i, (q * total - zeros) / gaps_n) for i, q in enumerate(quantiles)
+                 if total and q * total > zeros]
+        for i, q in enumerate(quantiles):
+            if total and q * total <= zeros:
+                values[i] = 0.0
+        if inner:
+            qs = [min(1.0, max(0.0, q)) for _, q in inner]
+            row = s.filter(F.col("_next").isNotNull()).agg(F.percentile_approx(
+                (F.col("_next") - F.col("_t")).cast("double"), qs, accuracy)).first()[0]
+            for (i, _), v in zip(inner, row):
+                values[i] = float(v)
+    finally:
+        s.unpersist()
+    return spark.createDataFrame([tuple(values)], "p50 double, p90 double, p99 double")
 
 
 def device_event_counts(spark: SparkSession, base: str) -> DataFrame:

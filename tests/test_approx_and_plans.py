@@ -36,7 +36,9 @@ def test_approx_province_uv(spark, base):
         assert r.pv == pv and abs(r.uv_estimate - uv) <= 0.05 * uv
 
 
-def test_approx_gap_quantiles(spark, base):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_gap_quantiles(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
     gaps = sorted(r.gap for r in S.gaps(kept_device_events(table(spark, base, "onoff_lines")))
                   .collect())
     n = len(gaps)
