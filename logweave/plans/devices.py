@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from logweave.functions.times import utc_date, utc_day
 from logweave.operators import sessions as S
+from logweave.operators.geo import locate_codes
 from logweave.operators.metrics import count_by
 from logweave.operators.parse import (
-    device_events as parse_device_events, event_type, keep_lines, kept_device_events,
-    with_device_event,
+    device_events as parse_device_events, drop_exit_events, event_type, keep_lines,
+    kept_device_events, request_ip, with_device_event,
 )
-from logweave.plans.common import table
+from logweave.plans.clicks import click_counts_per_device
+from logweave.plans.common import geo_dimension, table
 from logweave.session import run_dir
 from logweave.sources.files import read_delimited, write_tuples
 
-APPROX_RSD = 0.01
 
 
 def _onoff(spark: SparkSession, base: str) -> DataFrame:
@@ -198,10 +199,6 @@ def province_online_time(spark: SparkSession, base: str) -> DataFrame:
     Dwell is computed as for event dwell; when several events share a second,
     the second's dwell is attributed to its last line (largest ``line_id``).
     """
-    from logweave.operators.geo import locate_codes
-    from logweave.operators.parse import drop_exit_events, request_ip
-    from logweave.plans.common import geo_dimension
-
     lines = drop_exit_events(keep_lines(_onoff(spark, base), ["logid", "imei"]))
     ev = with_device_event(lines, keep=("line_id", "line")).select(
         "line_id", "imei", "event_time", request_ip(F.col("line")).alias("ip"))
@@ -222,8 +219,6 @@ def province_online_time(spark: SparkSession, base: str) -> DataFrame:
 
 def cross_log_devices(spark: SparkSession, base: str) -> DataFrame:
     """Devices (other than '') seen in both the on/off and the click log, with both counts."""
-    from logweave.plans.clicks import click_counts_per_device
-
     onoff = device_event_counts(spark, base).filter(F.col("imei") != "")
     clicks = click_counts_per_device(spark, base).filter(F.col("imei") != "")
     return onoff.join(clicks, "imei").select("imei", "onoff_events", "clicks")

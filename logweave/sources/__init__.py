@@ -3,3 +3,5 @@
 from logweave.sources.files import (
     load_table, read_lines, read_parquet, write_parquet, write_tsv, write_tuples,
 )
+
+__all__ = ["load_table", "read_lines", "read_parquet", "write_parquet", "write_tsv", "write_tuples"]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import bz2
 import tempfile
 
-from pyspark.sql import functions as F
 
 from logweave.sources.catalog import append_table, create_table_as_select, read_table, run_sql
 from logweave.sources.files import (
