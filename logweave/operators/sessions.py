@@ -45,18 +45,31 @@ def with_neighbours(seconds: DataFrame, key: str = "imei", cross_days: bool = Tr
     if not cross_days:
         return s
     # Day boundaries come from the window output (first and last second of each
-    # day), so the summary reuses the same shuffle instead of parsing again.
-    edges = s.filter(F.col("_prev").isNull() | F.col("_next").isNull())
+    # day). Referencing ``_n`` keeps this branch's columns equal to the main
+    # one, so Spark reuses the same shuffle instead of parsing the input again.
+    edges = s.filter((F.col("_prev").isNull() | F.col("_next").isNull()) & (F.col("_n") > 0))
     days = edges.groupBy(key, "_d").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     wd = Window.partitionBy(key).orderBy("_d")
     days = days.select(key, "_d", F.lag("_last").over(wd).alias("_day_prev"),
                        F.lead("_first").over(wd).alias("_day_next"))
-    return (s.join(days, [key, "_d"], "left")
+    return (_join_days(s, days, key)
             .withColumn("_prev", F.coalesce("_prev", "_day_prev"))
             .withColumn("_next", F.coalesce("_next", "_day_next"))
             .drop("_day_prev", "_day_next"))
 
 
+def _join_days(s: DataFrame, days: DataFrame, key: str) -> DataFrame:
+    """Left-join a per-(key, day) summary onto rows of the same keys and days.
+
+    The key comparison is null-safe: no NULL-key filter is inferred for one
+    side only, so both sides keep the same plan below the shuffle and Spark
+    computes it once.
+    """
+    days = days.withColumnRenamed(key, "_day_key").withColumnRenamed("_d", "_day_d")
+    cond = s[key].eqNullSafe(days["_day_key"]) & (s["_d"] == days["_day_d"])
+    return s.join(days, cond, "left").drop("_day_key", "_day_d")
+
+
 def _last_gap(gap: int) -> Column:
     g = F.col("_next") - F.col("_t")
     return F.when(F.col("_next").isNotNull() & (g < gap), g).otherwise(F.lit(0)).cast("long")
@@ -124,7 +137,7 @@ def sessions(events: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> Data
     days = s.groupBy(key, "_d").agg(F.max("_start").alias("_day_start"))
     before = Window.partitionBy(key).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(key, "_d", F.max("_day_start").over(before).alias("_carry"))
-    s = s.join(days, [key, "_d"], "left").withColumn("_sid", F.coalesce("_in_day", "_carry"))
+    s = _join_days(s, days, key).withColumn("_sid", F.coalesce("_in_day", "_carry"))
     out = s.groupBy(key, "_sid").agg(F.max("_t").alias("_end"), F.sum("_n").alias("events"))
     return out.select(key, F.timestamp_seconds("_sid").alias("session_start"),
                       F.timestamp_seconds("_end").alias("session_end"),
