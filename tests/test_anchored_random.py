@@ -40,3 +40,23 @@ def test_random_devices_match_simulation(spark):
         "imei", F.timestamp_seconds("t").alias("event_time"))
     got = {r.imei: (r.logins, r.total_seconds) for r in anchored_sessions(events).collect()}
     assert got == expected
+
+
+def test_groups_split_across_arrow_batches(spark):
+    rng = random.Random(11)
+    rows, expected = [], {}
+    for dev in range(5):
+        times = [int((START + dt.timedelta(seconds=rng.randint(0, 3 * 3600))).replace(
+            tzinfo=dt.timezone.utc).timestamp()) for _ in range(60)]
+        expected[f"d{dev}"] = simulate(times)
+        rows += [(f"d{dev}", t) for t in times]
+    events = spark.createDataFrame(rows, "imei string, t long").select(
+        "imei", F.timestamp_seconds("t").alias("event_time"))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = {r.imei: (r.logins, r.total_seconds) for r in anchored_sessions(events).collect()}
+    finally:
+        spark.conf.set(key, old)
+    assert got == expected
