@@ -9,6 +9,7 @@ from logweave.functions.phone import accepted_number, strip_hyphens
 from logweave.plans import api, geography, numbers, pageviews
 from tests.tables import LOG_SCHEMA, RECEIVED, geo_tables, onoff_line, write_tables
 
+# Made-up phone numbers, one per validation rule.
 PHONES = [
     ("110", "110"), ("911", None), ("1234", None), ("95000", "95000"), ("55000", None),
     ("55550000", None), ("400-100-0000", "4001000000"), ("8001000000", "8001000000"),

@@ -7,6 +7,7 @@ import pytest
 from logweave.plans import access, clicks, quality
 from tests.tables import ACCESS_SCHEMA, LOG_SCHEMA, RECEIVED, geo_tables, write_tables
 
+# Made-up click and access log lines with documentation-style addresses.
 CLICK = ('2024-01-01 09:00:00 {"areacode":"x","logid":"202401010900000000000002","requestinfo":'
          '"{\\"ID\\":\\"7\\",\\"NAME\\":\\"搜索\\",\\"NOTE\\":\\"首页\\",\\"channelno\\":\\"1001\\",'
          '\\"imei\\":\\"A1\\",\\"queryNum\\":\\"13900000000\\"}","requestip":"10.0.0.100",'
