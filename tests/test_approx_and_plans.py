@@ -84,3 +84,17 @@ def test_scan_prunes_and_pushes(spark, base):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(line), StringContains(line,logid)" in text
     assert "ReadSchema: struct<line:string>" in text
+
+
+def test_parse_stays_in_one_codegen_stage(spark, base):
+    from logweave.operators.parse import onoff_fields
+
+    key = "spark.sql.adaptive.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        plan = _plan(onoff_fields(table(spark, base, "onoff_lines")))
+    finally:
+        spark.conf.set(key, old)
+    generate = [line for line in plan.split("\n") if "Generate inline" in line]
+    assert generate and all("*(" in line for line in generate)
