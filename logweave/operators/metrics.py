@@ -48,13 +48,13 @@ def ranked_top(counts: DataFrame, order: list[Column], k: int | None,
     """The first ``k`` rows in ``order`` (all rows when ``k`` is None) with a 1-based rank.
 
     With ``k`` set, Spark plans ``orderBy().limit()`` as a distributed top-k
-    (each task keeps its best ``k``), so the final ranking sees at most
-    ``k`` rows per task.
+    (each task keeps its best ``k``), so the final ranking sees at most ``k``
+    rows. Without ``k`` every row is ranked by :func:`global_rank`.
     """
-    if k is not None:
-        top = counts.orderBy(*order).limit(k)
-        return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return counts.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    if k is None:
+        return global_rank(counts, order, rank)
+    top = counts.orderBy(*order).limit(k)
+    return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def split_tokens(lines: DataFrame, col: str = "line", min_length: int = 2) -> DataFrame:
