@@ -29,10 +29,21 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df
 
 
+# Inputs with at most this many splits are spread before parsing; larger ones are already
+# parallel enough, and shuffling their raw text would cost more than it saves.
+SPREAD_MAX_SPLITS = 16
+
+
 def spread_small(df: DataFrame, parallelism: int) -> DataFrame:
-    """Repartition ``df`` round-robin when its scan has fewer splits than ``parallelism``."""
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+    """Repartition a small, under-split ``df`` round-robin over up to ``parallelism`` tasks.
+
+    Only inputs with at most ``SPREAD_MAX_SPLITS`` splits (a few GB) are
+    spread, to at most eight times their split count, so the extra shuffle
+    stays small whatever the cluster size.
+    """
+    splits = df.rdd.getNumPartitions()
+    if splits < parallelism and splits <= SPREAD_MAX_SPLITS:
+        return df.repartition(min(parallelism, 8 * max(splits, 1)))
     return df
 
 
