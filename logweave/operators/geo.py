@@ -129,17 +129,8 @@ def locate_codes(df: DataFrame, geo: DataFrame, ip_col: str, guard: str = "lengt
     return located.select(*df.columns, *keep, prov.alias(province_col), city.alias(city_col))
 
 
-def range_problems(ranges: DataFrame) -> DataFrame:
-    """Inverted ranges and every overlapping pair, as ``(start_ip_a, start_ip_b, problem)``.
-
-    Pairs are found without comparing all ranges with each other. A sort-based
-    sweep first flags each range that starts inside an earlier one: ranges are
-    ordered within 2^16-address blocks and the largest end seen so far is
-    carried across blocks through a per-block summary (at most 65,536 rows).
-    Only flagged ranges are then probed, through the block-exploded range
-    join, for the ranges that contain their start. A valid table flags nothing
-    and probes nothing.
-    """
+def _sweep(ranges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Inverted ranges, valid ranges with ids, and valid ranges that start inside an earlier one."""
     inverted = (ranges.filter(F.col("start_ip") > F.col("end_ip"))
                 .select(F.col("start_ip").alias("start_ip_a"),
                         F.col("start_ip").alias("start_ip_b"), F.lit("inverted").alias("problem")))
@@ -158,6 +149,28 @@ def range_problems(ranges: DataFrame) -> DataFrame:
                .filter(F.greatest(F.coalesce("_prev_end", F.lit(-1)),
                                   F.coalesce("_carry", F.lit(-1))) >= F.col("start_ip"))
                .select(F.col("start_ip").alias("_b_start"), F.col("_rid").alias("_b_rid")))
+    return inverted, valid, flagged
+
+
+def has_range_problems(ranges: DataFrame) -> bool:
+    """True when some range is inverted or overlaps another (the sweep alone, no pairs)."""
+    inverted, _, flagged = _sweep(ranges)
+    hits = inverted.select(F.lit(1).alias("x")).unionByName(flagged.select(F.lit(1).alias("x")))
+    return bool(hits.limit(1).count())
+
+
+def range_problems(ranges: DataFrame) -> DataFrame:
+    """Inverted ranges and every overlapping pair, as ``(start_ip_a, start_ip_b, problem)``.
+
+    Pairs are found without comparing all ranges with each other. A sort-based
+    sweep first flags each range that starts inside an earlier one: ranges are
+    ordered within 2^16-address blocks and the largest end seen so far is
+    carried across blocks through a per-block summary (at most 65,536 rows).
+    Only flagged ranges are then probed, through the block-exploded range
+    join, for the ranges that contain their start. A valid table flags nothing
+    and probes nothing.
+    """
+    inverted, valid, flagged = _sweep(ranges)
     index = block_index(valid.select("start_ip", "end_ip", "_rid"))
     probe = flagged.withColumn("_probe_block", F.shiftright("_b_start", BLOCK_BITS))
     pairs = probe.join(
