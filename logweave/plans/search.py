@@ -20,3 +20,16 @@ def search_city_demand(spark: SparkSession, base: str) -> DataFrame:
     return search_request_extract(spark, base).groupBy("ccode", "code").agg(
         F.count(F.lit(1)).alias("requests"),
         distinct_other_than("imei", "noimei", "").alias("devices"))
+
+
+def search_zero_results(spark: SparkSession, base: str) -> DataFrame:
+    """Searches per city code and category, and how many returned no results.
+
+    ``zero_results`` counts lines whose ``resultCount`` is exactly '0';
+    ``zero_share`` is their share of the group's searches.
+    """
+    rows = search_request_extract(spark, base).groupBy("ccode", "code").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("resultcount") == "0").alias("zero_results"))
+    return rows.withColumn("zero_share",
+                           (F.col("zero_results") / F.col("requests")).cast("double"))
