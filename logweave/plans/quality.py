@@ -13,13 +13,24 @@ LOG_TABLES = ["onoff_lines", "click_lines", "api_lines", "search_lines", "access
 
 
 def repeated_lines(df: DataFrame, name: str) -> DataFrame:
-    """Stored rows, distinct line texts, repeated lines and exact whole-row copies of one table."""
-    stats = df.agg(F.count(F.lit(1)).alias("lines"),
-                   F.count_distinct("line").alias("distinct_lines"),
-                   F.count_distinct(F.struct(*df.columns)).alias("_rows"))
-    return stats.select(F.lit(name).alias("table_name"), "lines", "distinct_lines",
-                        (F.col("lines") - F.col("distinct_lines")).alias("repeated_lines"),
-                        (F.col("lines") - F.col("_rows")).alias("exact_copies"))
+    """Stored rows, distinct line texts, repeated lines and exact whole-row copies of one table.
+
+    One chain of aggregations: distinct whole rows with their counts (copies
+    merge map-side), then those rows per line text, then one small total. This
+    shuffles each row once and each distinct row's text once, instead of
+    expanding every row for two separate distinct counts.
+    """
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    texts = rows.groupBy("line").agg(F.sum("_copies").alias("_lines"),
+                                     F.count(F.lit(1)).alias("_rows"))
+    stats = texts.agg(F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"),
+                      F.sum("_rows").alias("_rows"))
+    lines = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
+    return stats.select(F.lit(name).alias("table_name"), lines.alias("lines"),
+                        F.col("distinct_lines").cast("long"),
+                        (lines - F.col("distinct_lines")).cast("long").alias("repeated_lines"),
+                        (lines - F.coalesce(F.col("_rows"), F.lit(0))).cast("long")
+                        .alias("exact_copies"))
 
 
 def duplicate_line_report(spark: SparkSession, base: str) -> DataFrame:
