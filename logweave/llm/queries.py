@@ -75,8 +75,10 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("personal_spans", lambda s, kind=kind: s["kind"] == kind))
-              .cast("long").alias(f"n_{kind}") for kind in base_kinds]
+    def count(kind):
+        return F.size(F.filter("personal_spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in base_kinds]
     plain = F.filter("personal_spans", lambda s: s["kind"].isin(base_kinds))
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"),
                         listed(F.col("personal_spans")).alias("spans"))
