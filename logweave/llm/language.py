@@ -32,7 +32,7 @@ FAMILIES = {
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs}
 
 BUCKETS = 4096
-SAMPLE_DOCS = 4000
+SAMPLE_DOCS = 1500
 # Bytes counted at once in a long text.
 BYTES_AT_ONCE = 1 << 20
 # ASCII letters in lower case and all bytes of other characters; the rest becomes a space.
@@ -55,15 +55,16 @@ def trigram_counts(text: str | None) -> np.ndarray:
 
 
 def _scaled(counts: np.ndarray) -> np.ndarray:
-    x = np.sqrt(counts)
+    x = np.sqrt(counts, dtype=np.float32)
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
 
 
 def train_svm(x: np.ndarray, y: np.ndarray, steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
     """Weights and bias of a linear support vector machine (squared hinge) for y in {-1, 1}."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x, y = np.hstack([x, np.ones((len(x), 1), x.dtype)]), y.astype(x.dtype)
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    w = ahead = np.zeros(x.shape[1])
+    share = share.astype(x.dtype)
+    w = ahead = np.zeros(x.shape[1], x.dtype)
     for step in range(steps):
         slack = np.maximum(0, 1 - y * (x @ ahead))
         new = ahead - 0.25 * (penalty * ahead - 2 * (share * slack * y) @ x)
