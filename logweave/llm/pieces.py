@@ -6,6 +6,10 @@ distinct words of a batch are taken in sorted order, which walks their trie dept
 first: the forward scores (best score of each prefix) stay for as many characters
 as the next word shares, and only the rest is computed.
 
+Any model with byte pieces works. A unigram model gives the library's own encoding; with
+a merge (BPE) model the merge ranks serve as scores, which may cut a word differently
+from replaying the merges.
+
 Decoding gives back the exact text. A character without a piece becomes its UTF-8
 bytes, and so does a literal U+2581, the model's own mark for a space.
 
