@@ -36,7 +36,7 @@ def first_group(line: Column, pattern: str) -> Column:
 
 def all_digits(c: Column) -> Column:
     """True when ``c`` is one or more ASCII digits."""
-    return c.rlike("^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def select_once(df, *cols: Column):

@@ -36,10 +36,6 @@ def parse_compact_time(text: Column) -> Column:
     return F.when(valid, F.timestamp_seconds(seconds))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts)
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
@@ -48,3 +44,14 @@ def utc_date(ts: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """``yyyyMMdd`` text of a timestamp's UTC calendar date."""
     return F.date_format(utc_date(ts), "yyyyMMdd")
+
+
+def utc_time_text(ts: Column) -> Column:
+    """``yyyyMMddHHmmss`` text of a timestamp in UTC.
+
+    It is put together from the epoch seconds, so an hour that the session time
+    zone skips or repeats is written like any other.
+    """
+    second = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    parts = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    return F.concat(utc_day(ts), *[F.lpad(n.cast("string"), 2, "0") for n in parts])

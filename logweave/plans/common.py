@@ -8,43 +8,9 @@ from logweave.operators.geo import range_geo_codes
 from logweave.sources.files import load_table
 
 
-# Log tables whose lines are parsed with regular expressions right after the scan.
-LOG_TABLES = {"onoff_lines", "click_lines", "api_lines", "search_lines", "access_lines"}
-
-
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A stored table; an under-split log table is spread over the cluster's cores.
-
-    Parsing log lines is the CPU-heavy part of most jobs and runs right after
-    the scan. A large input has far more splits than cores, but a small one
-    (a single Parquet row group, say) would be parsed by one task; such an
-    input is spread round-robin first (deterministic under task retries, and
-    it needs no extra column). Filters and column pruning still reach the
-    scan, and the step never applies to inputs that already have enough
-    splits.
-    """
-    df = load_table(spark, base, name)
-    if name in LOG_TABLES:
-        return spread_small(df, spark.sparkContext.defaultParallelism)
-    return df
-
-
-# Inputs with at most this many splits are spread before parsing; larger ones are already
-# parallel enough, and shuffling their raw text would cost more than it saves.
-SPREAD_MAX_SPLITS = 16
-
-
-def spread_small(df: DataFrame, parallelism: int) -> DataFrame:
-    """Repartition a small, under-split ``df`` round-robin over up to ``parallelism`` tasks.
-
-    Only inputs with at most ``SPREAD_MAX_SPLITS`` splits (a few GB) are
-    spread, to at most eight times their split count, so the extra shuffle
-    stays small whatever the cluster size.
-    """
-    splits = df.rdd.getNumPartitions()
-    if splits < parallelism and splits <= SPREAD_MAX_SPLITS:
-        return df.repartition(min(parallelism, 8 * max(splits, 1)))
-    return df
+    """A stored table."""
+    return load_table(spark, base, name)
 
 
 def geo_dimension(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.times import utc_date, utc_day
+from logweave.functions.times import utc_date, utc_day, utc_time_text
 from logweave.operators import sessions as S
 from logweave.operators.geo import locate_codes
 from logweave.operators.metrics import count_by
@@ -48,12 +48,10 @@ def online_time_report(spark: SparkSession, base: str, out: str | None = None) -
     """
     out = out or run_dir(spark, "online_time")
     # Both outputs derive from the same per-second neighbours: compute them once.
-    quantiles = GAP_QUANTILES
     s = S.neighbours(kept_device_events(_onoff(spark, base))).persist()
     try:
         detail = S.dwell_rows(s).select(
-            "imei", F.date_format(F.to_utc_timestamp("event_time", F.current_timezone()),
-                                  "yyyyMMddHHmmss").alias("t"), "dwell_seconds")
+            "imei", utc_time_text(F.col("event_time")).alias("t"), "dwell_seconds")
         write_tuples(detail.orderBy("imei", "t"), f"{out}/detail")
         write_tuples(S.summary_rows(s).orderBy("imei"), f"{out}/sum")
     finally:
@@ -165,7 +163,6 @@ def approx_gap_quantiles(spark: SparkSession, base: str, accuracy: int = 10000)
     otherwise it is the matching quantile of the distinct-second gaps, taken
     with ``percentile_approx``. Nothing is expanded per event.
     """
-    quantiles = GAP_QUANTILES
     s = S.neighbours(kept_device_events(_onoff(spark, base))).persist()
     try:
         zeros, gaps_n = s.agg(F.sum(F.col("_n") - 1), F.count("_next")).first()

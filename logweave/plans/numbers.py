@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.metrics import frequency_histogram, ranked_top, split_tokens, value_counts
 from logweave.plans.common import table
+from logweave.session import stored
 
 # Counters kept per partition by the heavy-hitter summary.
 SUMMARY_COUNTERS = 1000
@@ -40,8 +41,11 @@ def number_frequency_report(spark: SparkSession, base: str, k: int = 30,
     and the frequency histogram."""
     counts = number_value_counts(spark, base)
     if report:
+        # The report and the returned rows share the counts, which are far fewer than the tokens.
+        counts = stored(counts, "number-counts")
         print("distinct numbers:", counts.count())
-        frequency_histogram(counts).orderBy("n").show(100, truncate=False)
+        histogram = frequency_histogram(counts)
+        histogram.orderBy("n").show(max(1, histogram.count()), truncate=False)
     return ranked_top(counts, [F.desc("cnts"), F.asc("tel_num")], k).select(
         "rank", "tel_num", "cnts")
 

@@ -65,23 +65,23 @@ def onoff_fact_day_reload(spark: SparkSession, base: str, day: str = "20260315",
                           target: str | None = None) -> DataFrame:
     """Recompute day ``day`` of the fact over all lines and replace only that partition.
 
-    The target is partitioned by ``day_id`` and written with dynamic partition
-    overwrite, so other days are untouched and a rerun (or a run after an
-    interrupted one) leaves the same content. Returns the day's rows as stored.
+    The target is partitioned by ``day_id`` and only that day's folder is
+    overwritten, also when the day has no rows any more, so other days are
+    untouched and a rerun (or a run after an interrupted one) leaves the same
+    content. Returns the day's rows as stored.
     """
     target = target or run_dir(spark, "onoff_fact")
     lines = table(spark, base, "onoff_lines")
     events = located_onoff(lines, validated_geo(spark, base)).filter(F.col("day_id") == day)
     fact = onoff_fact(events)
-    replace_partitions(fact, target, "day_id")
+    replace_partition(fact, target, "day_id", day)
     return spark.read.schema(fact.schema).parquet(target).filter(F.col("day_id") == day).select(*ONOFF_FACT_KEYS,
                                                                              "cnts")
 
 
-def replace_partitions(df: DataFrame, target: str, column: str) -> None:
-    """Overwrite only the ``column`` partitions present in ``df``; other partitions stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(target))
+def replace_partition(df: DataFrame, target: str, column: str, value: str) -> None:
+    """Make ``df``, all of one ``column`` value and maybe empty, the content of its partition."""
+    df.drop(column).write.mode("overwrite").parquet(f"{target}/{column}={value}")
 
 
 def province_hourly_uv(spark: SparkSession, base: str) -> DataFrame:
