@@ -100,7 +100,38 @@ def dwell_rows(s: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFra
 
 def session_summary(events: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
     """``(key, logins, online_seconds)``: 1 + gaps of at least ``gap``; sum of shorter gaps."""
-    return summary_rows(neighbours(events, key), gap, key)
+    seconds = per_second(events, key).withColumn(
+        "_d", F.floor(F.col("_t") / DAY_SECONDS).cast("long"))
+    return combine_days(day_states(seconds, gap, key), gap, key)
+
+
+def day_states(seconds: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
+    """Per (key, UTC day): first and last second, gaps of at least ``gap`` and the sum of
+    shorter gaps between the day's distinct seconds."""
+    sec = seconds.groupBy(key, "_d", "_t").agg(F.sum("_n").alias("_n"))
+    w = Window.partitionBy(key, "_d").orderBy("_t")
+    g = F.col("_next") - F.col("_t")
+    return (sec.withColumn("_next", F.lead("_t").over(w))
+            .groupBy(key, "_d").agg(
+                F.min("_t").alias("first_t"), F.max("_t").alias("last_t"),
+                F.count_if(g >= gap).cast("long").alias("long_gaps"),
+                F.sum(F.when(g < gap, g).otherwise(0)).cast("long").alias("online")))
+
+
+def combine_days(states: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
+    """Logins and online seconds per device from its day states (one row per active day).
+
+    The gaps of a device are its in-day gaps plus, between consecutive active
+    days, the gap from one day's last second to the next day's first.
+    """
+    w = Window.partitionBy(key).orderBy("_d")
+    cross = F.col("first_t") - F.lag("last_t").over(w)
+    with_cross = states.withColumn("_cross", cross)
+    c = F.col("_cross")
+    return with_cross.groupBy(key).agg(
+        (F.lit(1) + F.sum("long_gaps") + F.count_if(c >= gap)).cast("long").alias("logins"),
+        (F.sum("online") + F.coalesce(F.sum(F.when(c < gap, c)), F.lit(0)))
+        .cast("long").alias("online_seconds"))
 
 
 def summary_rows(s: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:

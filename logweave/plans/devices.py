@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.times import utc_date, utc_day, utc_time_text
@@ -109,9 +109,8 @@ def _device_days(spark: SparkSession, base: str) -> DataFrame:
 def new_devices_daily(spark: SparkSession, base: str) -> DataFrame:
     """Active, new and returning devices per UTC day (a device is new on its first day)."""
     days = _device_days(spark, base)
-    first = days.groupBy("imei").agg(F.min("day").alias("first_day"))
-    joined = days.join(first, "imei")
-    out = joined.groupBy("day").agg(
+    first = F.min("day").over(Window.partitionBy("imei"))
+    out = days.withColumn("first_day", first).groupBy("day").agg(
         F.count(F.lit(1)).alias("active"),
         F.count_if(F.col("day") == F.col("first_day")).alias("new_devices"))
     return out.select(F.date_format("day", "yyyyMMdd").alias("day_id"), "active",
@@ -122,12 +121,13 @@ def new_devices_daily(spark: SparkSession, base: str) -> DataFrame:
 def daily_retention(spark: SparkSession, base: str) -> DataFrame:
     """For each first-seen-day cohort, devices active again k days later."""
     days = _device_days(spark, base)
-    first = days.groupBy("imei").agg(F.min("day").alias("cohort"))
-    joined = days.join(first, "imei").withColumn("day_offset", F.datediff("day", "cohort"))
-    ret = joined.groupBy("cohort", "day_offset").agg(F.count(F.lit(1)).alias("retained"))
-    sizes = ret.filter(F.col("day_offset") == 0).select("cohort", F.col("retained").alias(
-        "cohort_size"))
-    return ret.join(sizes, "cohort").select(
+    dated = days.withColumn("cohort", F.min("day").over(Window.partitionBy("imei"))).withColumn(
+        "day_offset", F.datediff("day", "cohort"))
+    ret = dated.groupBy("cohort", "day_offset").agg(F.count(F.lit(1)).alias("retained"))
+    # Every device of a cohort is active on the cohort's own day.
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("retained"))).over(
+        Window.partitionBy("cohort"))
+    return ret.withColumn("cohort_size", size).select(
         F.date_format("cohort", "yyyyMMdd").alias("cohort_day"),
         F.col("day_offset").cast("int"), "cohort_size", "retained")
 

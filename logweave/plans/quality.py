@@ -17,9 +17,11 @@ def repeated_lines(df: DataFrame, name: str) -> DataFrame:
 
     One chain of aggregations: distinct whole rows with their counts (copies
     merge map-side), then those rows per line text, then one small total. This
-    shuffles each row once and each distinct row's text once, instead of
-    expanding every row for two separate distinct counts.
+    shuffles each row once, instead of expanding every row for two separate
+    distinct counts. Lines are compared by their SHA-256 digest, so their texts
+    are never shuffled.
     """
+    df = df.withColumn("line", F.sha2("line", 256))
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     texts = rows.groupBy("line").agg(F.sum("_copies").alias("_lines"),
                                      F.count(F.lit(1)).alias("_rows"))
