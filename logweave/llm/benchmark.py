@@ -176,7 +176,8 @@ def _search(index: Broadcast):
     def matches(text: pa.Array) -> pa.Array:
         return struct_lists(map(index.value.matches, text.to_pylist()), MATCH_FIELDS)
 
-    return matches
+    # Declared so that a filter on the matches doesn't search the texts again.
+    return matches.asNondeterministic()
 
 
 def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

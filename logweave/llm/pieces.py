@@ -138,7 +138,8 @@ def with_pieces(docs: DataFrame, model_path: str, to: str = "pieces") -> DataFra
         missing = pa.array([x is None for x in ids] + [False])
         return pa.ListArray.from_arrays(pa.array(ends, mask=missing.to_numpy(False)), values)
 
-    return docs.withColumn(to, encoded("text"))
+    # Declared so that a later use of the ids doesn't encode the texts again.
+    return docs.withColumn(to, encoded.asNondeterministic()("text"))
 
 
 def with_decoded_text(docs: DataFrame, model_path: str, pieces: str = "pieces",
