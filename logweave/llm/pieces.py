@@ -151,6 +151,8 @@ def with_decoded_text(docs: DataFrame, model_path: str, pieces: str = "pieces",
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         decode = _model(model.value).decode
-        return pa.array([None if x is None else decode(x) for x in ids.to_pylist()], pa.string())
+        # Row by row: the ids of a whole batch as Python numbers would fill the memory.
+        return pa.array([decode(x.values.to_numpy().tolist()) if x.is_valid else None
+                         for x in ids], pa.string())
 
     return docs.withColumn(to, decoded(pieces))
