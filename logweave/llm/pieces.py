@@ -26,6 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ MARKED_WORD = re.compile(r" *[^ ]+| +$")
 MARKED_WORD_OF_LINE = re.compile(r"\n| *[^ \n]+| +")
 # Encoded words that a task remembers between batches.
 REMEMBERED_WORDS = 300_000
+# Characters of text whose words are held at once; a longer text is taken alone.
+CHARS_AT_ONCE = 1 << 20
 
 
 class PieceModel:
@@ -105,6 +108,15 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
         """Packed piece ids of each text."""
+        found, start, chars = [], 0, 0
+        for end, text in enumerate(texts):
+            if chars and chars + len(text or "") > CHARS_AT_ONCE:
+                found += self._encode_together(texts[start:end])
+                start, chars = end, 0
+            chars += len(text or "")
+        return found + self._encode_together(texts[start:])
+
+    def _encode_together(self, texts: list[str | None]) -> list[bytes | None]:
         marked = [self.marked_word.findall(" " + t) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
@@ -125,18 +137,26 @@ def _model(content: bytes) -> PieceModel:
     return PieceModel(content)
 
 
+def _id_lists(ids: list[bytes | None]) -> pa.ListArray:
+    """Packed ids as an Arrow array of lists."""
+    ends = np.cumsum([0, *(len(x) // 4 if x else 0 for x in ids)], dtype=np.int32)
+    values = pa.array(np.frombuffer(b"".join(x for x in ids if x), np.int32))
+    missing = np.array([x is None for x in ids] + [False])
+    return pa.ListArray.from_arrays(pa.array(ends, mask=missing), values)
+
+
+def _shared_model(docs: DataFrame, model_path: str) -> Broadcast:
+    with open(model_path, "rb") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
+
+
 def with_pieces(docs: DataFrame, model_path: str, to: str = "pieces") -> DataFrame:
     """``docs`` with the piece ids of each text in the array column ``to``."""
-    with open(model_path, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    model = _shared_model(docs, model_path)
 
     @F.arrow_udf("array<int>")
     def encoded(text: pa.Array) -> pa.Array:
-        ids = _model(model.value).encode(text.to_pylist())
-        ends = np.cumsum([0, *(len(x) // 4 if x else 0 for x in ids)], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(x for x in ids if x), np.int32))
-        missing = pa.array([x is None for x in ids] + [False])
-        return pa.ListArray.from_arrays(pa.array(ends, mask=missing.to_numpy(False)), values)
+        return _id_lists(_model(model.value).encode(text.to_pylist()))
 
     # Declared so that a later use of the ids doesn't encode the texts again.
     return docs.withColumn(to, encoded.asNondeterministic()("text"))
@@ -145,8 +165,7 @@ def with_pieces(docs: DataFrame, model_path: str, to: str = "pieces") -> DataFra
 def with_decoded_text(docs: DataFrame, model_path: str, pieces: str = "pieces",
                       to: str = "decoded") -> DataFrame:
     """``docs`` with the text that the ids in ``pieces`` stand for in the column ``to``."""
-    with open(model_path, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    model = _shared_model(docs, model_path)
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
@@ -156,3 +175,23 @@ def with_decoded_text(docs: DataFrame, model_path: str, pieces: str = "pieces",
                          for x in ids], pa.string())
 
     return docs.withColumn(to, decoded(pieces))
+
+
+def with_checked_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with ``checked``: the piece ids of each text (``pieces``) and whether decoding
+    them gives back the exact text (``round_trip``).
+
+    The ids are decoded where they were made, so the decoded texts never leave the task.
+    """
+    model = _shared_model(docs, model_path)
+
+    @F.arrow_udf("struct<pieces:array<int>,round_trip:boolean>")
+    def checked(text: pa.Array) -> pa.Array:
+        own, texts = _model(model.value), text.to_pylist()
+        ids = own.encode(texts)
+        same = [t is None or own.decode(np.frombuffer(x, np.int32).tolist()) == t
+                for t, x in zip(texts, ids)]
+        return pa.StructArray.from_arrays([_id_lists(ids), pa.array(same, pa.bool_())],
+                                          ["pieces", "round_trip"])
+
+    return docs.withColumn("checked", checked.asNondeterministic()("text"))

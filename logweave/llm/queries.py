@@ -11,7 +11,7 @@ from logweave.llm.benchmark import with_benchmark_matches
 from logweave.llm.language import train_language_model, with_language
 from logweave.llm.line_runs import remove_repeated_runs
 from logweave.llm.personal import KINDS, with_personal_spans
-from logweave.llm.pieces import with_decoded_text, with_pieces
+from logweave.llm.pieces import with_checked_pieces
 from logweave.llm.quality import judge_quality
 from logweave.llm.simhash import near_duplicates
 
@@ -34,10 +34,10 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives back its exact text."""
-    model = piece_model_path()
-    both = with_decoded_text(with_pieces(documents(spark, base), model), model)
-    return both.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                       F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+    docs = documents(spark, base).select("doc_id", "text")
+    return with_checked_pieces(docs, piece_model_path()).select(
+        "doc_id", "checked.pieces", F.size("checked.pieces").alias("n_pieces"),
+        "checked.round_trip")
 
 
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:

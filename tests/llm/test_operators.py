@@ -69,6 +69,8 @@ def test_pieces_round_trip_and_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = pieces.with_decoded_text(pieces.with_pieces(docs, path), path)
     assert rows.filter(~F.col("text").eqNullSafe(F.col("decoded"))).count() == 0
+    checked = pieces.with_checked_pieces(rows, path)
+    assert checked.filter("NOT checked.round_trip OR NOT checked.pieces <=> pieces").count() == 0
     from sentencepiece import sentencepiece_model_pb2 as proto
 
     with open(path, "rb") as file:
