@@ -139,11 +139,16 @@ def click_fields(lines: DataFrame) -> DataFrame:
                     "channelno", "imei", "requestip", "querynum"))
 
 
-def api_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One column per API key (lower-case names), taken from the outer or escaped JSON."""
+def api_fields(lines: DataFrame, keep: list[str] | None = None,
+               keys: list[str] | None = None) -> DataFrame:
+    """One column per API key (lower-case names), taken from the outer or escaped JSON.
+
+    ``keys`` names the keys that the caller needs (all by default): each one costs regular
+    expressions on every line, and unused ones are not pruned.
+    """
     line = F.col("line")
     return select_once(lines, *[F.col(c) for c in (keep or ["line_id"])],
-                       *[keyed_field(line, k).alias(k.lower()) for k in API_KEYS])
+                       *[keyed_field(line, k).alias(k.lower()) for k in (keys or API_KEYS)])
 
 
 def search_fields(lines: DataFrame) -> DataFrame:

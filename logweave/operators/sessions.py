@@ -156,20 +156,25 @@ def sessions(events: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> Data
     """One row per login session: ``(key, session_start, session_end, events, online_seconds)``.
 
     A session starts at a key's first event and at every event whose gap to
-    the previous one is at least ``gap``. Each second's session start is the
-    latest start at or before it: a running maximum within the (key, day)
-    window, carried across days by a running maximum over the per-day summary.
+    the previous one is at least ``gap``. Sessions are first cut within each UTC
+    day; then those of a key, at most one for every ``gap`` seconds, are put in
+    order and joined where one goes on past midnight.
     """
-    s = with_neighbours(per_second(events, key), key)
-    start = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= gap), F.col("_t"))
-    s = s.withColumn("_start", start)
-    upto = Window.partitionBy(key, "_d").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
-    s = s.withColumn("_in_day", F.max("_start").over(upto))
-    days = s.groupBy(key, "_d").agg(F.max("_start").alias("_day_start"))
-    before = Window.partitionBy(key).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(key, "_d", F.max("_day_start").over(before).alias("_carry"))
-    s = _join_days(s, days, key).withColumn("_sid", F.coalesce("_in_day", "_carry"))
-    out = s.groupBy(key, "_sid").agg(F.max("_t").alias("_end"), F.sum("_n").alias("events"))
+    def begins(time: str, previous: str, order: Window) -> Column:
+        """Start of the run that a row belongs to: the latest one after a long gap."""
+        new = F.coalesce(F.col(time) - F.col(previous) >= gap, F.lit(True))
+        return F.max(F.when(new, F.col(time))).over(
+            order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    in_day = Window.partitionBy(key, "_d").orderBy("_t")
+    s = per_second(events, key).withColumn("_d", F.floor(F.col("_t") / DAY_SECONDS))
+    s = s.withColumn("_prev", F.lag("_t").over(in_day))
+    parts = (s.withColumn("_part", begins("_t", "_prev", in_day)).groupBy(key, "_d", "_part")
+             .agg(F.max("_t").alias("_last"), F.sum("_n").alias("_n")))
+    in_order = Window.partitionBy(key).orderBy("_part")
+    parts = parts.withColumn("_prev", F.lag("_last").over(in_order))
+    out = (parts.withColumn("_sid", begins("_part", "_prev", in_order)).groupBy(key, "_sid")
+           .agg(F.max("_last").alias("_end"), F.sum("_n").alias("events")))
     return out.select(key, F.timestamp_seconds("_sid").alias("session_start"),
                       F.timestamp_seconds("_end").alias("session_end"),
                       F.col("events").cast("long"),

@@ -11,6 +11,7 @@ from logweave.operators.parse import (
     class0_redirects, dashed_ip, first_token, keep_lines, prefix_client, redirect_hits,
 )
 from logweave.plans.common import geo_dimension, table
+from logweave.session import stored
 
 # Month abbreviations of access-log dates, January to December.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -53,6 +54,8 @@ def short_link_hits(spark: SparkSession, base: str, code: str = "0Qk7Zx2",
     """Redirect hits per client address for one 7-character short-link code."""
     counts = redirect_counts(spark, base)
     if preview:
+        # The preview and the returned rows share the counts, so the log is parsed once.
+        counts = stored(counts, "redirect-counts")
         counts.orderBy(F.desc("count"), "ip", "types").show(PREVIEW_ROWS, truncate=False)
     return counts.filter((F.length("types") == 7) & (F.col("types") == code))
 

@@ -9,6 +9,7 @@ from logweave.operators.geo import locate_codes
 from logweave.operators.metrics import CLICK_FACT_KEYS, count_by, distinct_other_than, pv_uv
 from logweave.operators.parse import click_fields
 from logweave.plans.common import geo_dimension, table
+from logweave.session import stored
 
 PREVIEW_ROWS = 20
 
@@ -39,6 +40,9 @@ def daily_pv_uv(fact: DataFrame) -> DataFrame:
 def click_traffic_report(spark: SparkSession, base: str, preview: bool = True) -> DataFrame:
     """Daily click page views and unique devices; prints a preview of the fact and the report."""
     fact = click_fact(spark, base)
+    if preview:
+        # The previews and the returned rows share the fact, so the log is parsed once.
+        fact = stored(fact, "click-fact")
     report = daily_pv_uv(fact)
     if preview:
         fact.orderBy(F.desc("cnts"), *CLICK_FACT_KEYS).show(PREVIEW_ROWS, truncate=False)
@@ -48,10 +52,11 @@ def click_traffic_report(spark: SparkSession, base: str, preview: bool = True) -
 
 def menu_daily_clicks(spark: SparkSession, base: str) -> DataFrame:
     """Clicks and distinct devices (other than '') per day and menu item."""
-    return click_events(spark, base).groupBy("day_id", "id", "name").agg(
+    clicks = click_fields(table(spark, base, "click_lines"))
+    return clicks.groupBy("day_id", "id", "name").agg(
         F.count(F.lit(1)).alias("clicks"), distinct_other_than("imei", "").alias("devices"))
 
 
 def click_counts_per_device(spark: SparkSession, base: str) -> DataFrame:
     """Number of click events per imei."""
-    return count_by(click_events(spark, base), ["imei"], "clicks")
+    return count_by(click_fields(table(spark, base, "click_lines")), ["imei"], "clicks")

@@ -15,11 +15,10 @@ from logweave.operators.parse import (
 )
 from logweave.plans.clicks import click_counts_per_device
 from logweave.plans.common import geo_dimension, table
-from logweave.session import run_dir
+from logweave.session import run_dir, stored
 from logweave.sources.files import read_delimited, write_tuples
 
 
-
 def _onoff(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "onoff_lines")
 
@@ -154,7 +153,8 @@ def late_arrivals(spark: SparkSession, base: str, late_seconds: int = 3600) -> D
 GAP_QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_gap_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+def approx_gap_quantiles(spark: SparkSession, base: str, accuracy: int = 10000,
+                         quantiles: tuple[float, float, float] = GAP_QUANTILES) -> DataFrame:
     """Approximate median, 90th and 99th percentile of per-device gaps between events.
 
     Repeated events of one second only add gaps of 0, so the gaps are the
@@ -200,15 +200,19 @@ def province_online_time(spark: SparkSession, base: str) -> DataFrame:
     ev = with_device_event(lines, keep=("line_id", "line")).select(
         "line_id", "imei", "event_time", request_ip(F.col("line")).alias("ip"))
     ev = locate_codes(ev, geo_dimension(spark, base), "ip", guard="length")
-    per_sec = ev.groupBy("imei", F.unix_seconds("event_time").alias("_t")).agg(
-        F.count(F.lit(1)).alias("_n"), F.max_by("province_code", "line_id").alias("_last_prov"))
+    # Both results come from these counts, so the log is parsed and located once.
+    placed = stored(ev.groupBy("imei", F.unix_seconds("event_time").alias("_t"), "province_code")
+                    .agg(F.count(F.lit(1)).alias("_n"), F.max("line_id").alias("_line")),
+                    "province-seconds")
+    per_sec = placed.groupBy("imei", "_t").agg(
+        F.sum("_n").alias("_n"), F.max_by("province_code", "_line").alias("_last_prov"))
     dwell = S.with_neighbours(per_sec, "imei")
     g = F.col("_next") - F.col("_t")
     online = dwell.groupBy(F.col("_last_prov").alias("province_code")).agg(
         F.sum(F.when(F.col("_next").isNotNull() & (g < S.LOGIN_GAP), g).otherwise(0))
         .cast("long").alias("online_seconds"))
-    counts = ev.groupBy("province_code").agg(F.count_distinct("imei").alias("devices"),
-                                             F.count(F.lit(1)).alias("events"))
+    counts = placed.groupBy("province_code").agg(F.count_distinct("imei").alias("devices"),
+                                                 F.sum("_n").alias("events"))
     return (counts.join(online, "province_code", "left")
             .select("province_code", "devices", "events",
                     F.coalesce("online_seconds", F.lit(0)).cast("long").alias("online_seconds")))

@@ -91,12 +91,13 @@ def province_hourly_uv(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_traffic_profile(spark: SparkSession, base: str) -> DataFrame:
     """Lines and distinct devices per hour of day, over all days."""
-    return pv_uv(onoff_events(spark, base), ["hour"], pv="lines", uv="devices")
+    events = onoff_fields(table(spark, base, "onoff_lines"))
+    return pv_uv(events, ["hour"], pv="lines", uv="devices")
 
 
 def approx_daily_uv(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct devices (HyperLogLog++) and exact lines per day."""
-    return onoff_events(spark, base).groupBy("day_id").agg(
+    return onoff_fields(table(spark, base, "onoff_lines")).groupBy("day_id").agg(
         F.approx_count_distinct("imei", APPROX_RSD).alias("uv_estimate"),
         F.count(F.lit(1)).alias("pv"))
 
