@@ -337,13 +337,3 @@ def timelines(events: DataFrame, key: str = "imei") -> DataFrame:
         F.timestamp_seconds(x["_t"]), x["_n"].cast("int"))))
     return s.groupBy(key).agg(times.alias("event_times"),
                               F.sum("_n").cast("long").alias("n_events"))
-
-
-def gaps(events: DataFrame, key: str = "imei") -> DataFrame:
-    """``(key, gap)``: seconds between each pair of consecutive events of a key."""
-    s = with_neighbours(per_second(events, key), key)
-    zeros = F.array_repeat(F.lit(0).cast("long"), (F.col("_n") - 1).cast("int"))
-    last = F.when(F.col("_next").isNotNull(),
-                  F.array((F.col("_next") - F.col("_t")).cast("long"))).otherwise(
-        F.array().cast("array<bigint>"))
-    return s.select(key, F.explode(F.concat(zeros, last)).alias("gap"))

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.operators import sessions as S
 from logweave.operators.parse import kept_device_events
 from logweave.plans import devices, geography, numbers, traffic
 from logweave.plans.common import table
@@ -39,8 +38,11 @@ def test_approx_province_uv(spark, base):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_gap_quantiles(spark, data_root, folder):
     base = os.path.join(data_root, folder)
-    gaps = sorted(r.gap for r in S.gaps(kept_device_events(table(spark, base, "onoff_lines")))
-                  .collect())
+    times = defaultdict(list)
+    for r in kept_device_events(table(spark, base, "onoff_lines")).collect():
+        times[r.imei].append(r.event_time)
+    gaps = sorted((b - a).total_seconds() for own in map(sorted, times.values())
+                  for a, b in zip(own, own[1:]))
     n = len(gaps)
     got = devices.approx_gap_quantiles(spark, base).first()
     for q, value in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
