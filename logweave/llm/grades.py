@@ -104,7 +104,9 @@ def train_grade_model(rated: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Grade
 def with_grades(docs: DataFrame, model: GradeModel, least_grade: int,
                 least_probability: float = 0.5) -> DataFrame:
     """``docs`` with expected_grade, at_least (probabilities by grade) and selected: whether
-    ``least_grade`` is reached with at least ``least_probability``."""
+    ``least_grade`` is reached with at least ``least_probability``. Columns of these names are
+    replaced."""
+    docs = docs.drop("expected_grade", "at_least")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(GRADE_TYPE)

@@ -147,7 +147,8 @@ def train_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Lan
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and its ``score``."""
+    """``docs`` with ``lang_pred`` and its ``score``; columns of these names are replaced."""
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(GUESS_TYPE)

@@ -90,10 +90,19 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
             .select("doc_id", "first_line", "last_line"))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as ``docs`` needs to have no such column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` with edited texts and a column ``lines_removed``."""
+    """``docs`` with edited texts and a column ``lines_removed``, which replaces one of that name."""
+    docs = docs.drop("lines_removed")
+    of_doc, new_text = free_name(docs, "runs"), free_name(docs, "edited")
     runs = (repeated_runs(docs, min_words).distinct().groupBy("doc_id")
-            .agg(F.collect_list(F.struct("first_line", "last_line")).alias("_runs")))
+            .agg(F.collect_list(F.struct("first_line", "last_line")).alias(of_doc)))
 
     @F.arrow_udf("string")
     def edited(text: pa.Array, runs: pa.Array) -> pa.Array:
@@ -103,8 +112,8 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     def lines(text: str):
         return F.length(text) - F.length(F.translate(text, "\n", "")) + 1
 
-    joined = docs.join(runs, "doc_id", "left").withColumn("_edited", edited("text", "_runs"))
-    removed = F.when(F.col("_runs").isNull() | F.col("text").isNull(), 0).otherwise(
-        lines("text") - F.when(F.col("_edited") == "", 0).otherwise(lines("_edited")))
-    return joined.select(*[F.col("_edited").alias("text") if c == "text" else F.col(c)
+    joined = docs.join(runs, "doc_id", "left").withColumn(new_text, edited("text", of_doc))
+    removed = F.when(F.col(of_doc).isNull() | F.col("text").isNull(), 0).otherwise(
+        lines("text") - F.when(F.col(new_text) == "", 0).otherwise(lines(new_text)))
+    return joined.select(*[F.col(new_text).alias("text") if c == "text" else F.col(c)
                            for c in docs.columns], removed.cast("int").alias("lines_removed"))

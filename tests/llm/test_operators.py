@@ -258,6 +258,25 @@ def test_secret_scan_learns_from_findings(spark):
                == r.value_sha256 for r in judged)
 
 
+def test_columns_with_the_names_of_results(spark):
+    names = ["runs", "edited", "lines_removed", "lang_pred", "score", "expected_grade", "at_least",
+             "selected", "fingerprint", "benchmark_matches", "personal_spans"]
+    run = "\n".join(f"line {i} of a passage that two texts share" for i in range(9))
+    docs = spark.createDataFrame([(i, run, "en", *["own"] * len(names)) for i in range(2)],
+                                 ["doc_id", "text", "lang", *names])
+    model = language.LanguageModel(np.ones((1, language.BUCKETS)), ["en"])
+    rated = grades.GradeModel([np.array([1]), np.array([2])], [0, 1], steps=2)
+    bench = spark.createDataFrame([(1, "nothing of this is in any text")], "item_id long, text string")
+    for out in (line_runs.remove_repeated_runs(docs), language.with_language(docs, model),
+                grades.with_grades(docs, rated, 1), with_benchmark_matches(docs, bench),
+                personal.with_personal_spans(docs)):
+        assert len(out.collect()) == 2 and sorted(out.columns) == sorted(docs.columns)
+    edited = line_runs.remove_repeated_runs(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.runs, r.edited, r.lines_removed) for r in edited] == [
+        (run, "own", "own", 0), ("", "own", "own", 9)]
+    assert simhash.keep_one_of_each(docs).columns == docs.columns
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality.judge_quality(none).count() == 0
