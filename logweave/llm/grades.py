@@ -88,15 +88,18 @@ class GradeModel:
         return float(self.grades[0] + np.diff(self.grades) @ tail), tail.tolist()
 
 
-def train_grade_model(rated: DataFrame, sample_docs: int = SAMPLE_DOCS) -> GradeModel:
-    """Learn from a sample of about ``sample_docs`` rated documents (text, grade)."""
+def train_grade_model(docs: DataFrame, ratings: DataFrame,
+                      sample_docs: int = SAMPLE_DOCS) -> GradeModel:
+    """Learn from a sample of about ``sample_docs`` ``ratings`` (doc_id, grade) of ``docs``."""
     @F.arrow_udf("array<int>")
     def buckets(text: pa.Array) -> pa.Array:
         return pa.array([text_buckets(t).astype(np.int32) for t in text.to_pylist()],
                         pa.list_(pa.int32()))
 
-    rated = rated.filter("grade IS NOT NULL")
-    rows = rated.sample(min(1.0, sample_docs / max(1, rated.count())), seed=42)
+    # Sampled before the join, so the ratings are few enough to go to the texts.
+    ratings = ratings.select("doc_id", "grade").filter("grade IS NOT NULL")
+    chosen = ratings.sample(min(1.0, sample_docs / max(1, ratings.count())), seed=42)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = rows.select("grade", buckets("text").alias("buckets")).toArrow()
     return GradeModel([x.values.to_numpy() for x in found["buckets"]], found["grade"].to_pylist())
 

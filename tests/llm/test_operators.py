@@ -232,9 +232,9 @@ def test_held_out_language_and_grade(spark, data_root):
     rng = random.Random(4)
     marks = ["awful", "plain", "superb"]
     rated = spark.createDataFrame(
-        [(" ".join(rng.choices("tree house water stone wind".split(), k=20) + [marks[i % 3]]), i % 3)
-         for i in range(600)], "text string, grade int")
-    graded = grades.with_grades(rated, grades.train_grade_model(rated), 2)
+        [(i, " ".join(rng.choices("tree house water stone wind".split(), k=20) + [marks[i % 3]]),
+          i % 3) for i in range(600)], "doc_id long, text string, grade int")
+    graded = grades.with_grades(rated, grades.train_grade_model(rated, rated), 2)
     means = [r[1] for r in graded.groupBy("grade").agg(F.avg("expected_grade")).orderBy("grade")
              .collect()]
     assert means == sorted(means) and means[2] - means[0] > 0.5
