@@ -1,21 +1,25 @@
 """Quality rules: base counts of a text and its divergence from language references.
 
-A document is compared with a reference profile of each language by two
-histograms: character classes, and common words (with one bucket for all other
-words). The Jensen-Shannon distance to the nearest profile decides. Everything
-is DataFrame expressions; the only data that reaches the driver is one profile
-per reference language.
+Every language that ``lang`` names has a reference profile, made from its own documents:
+mean shares of character classes, and of its most frequent words (with one bucket for all
+other words). Texts are compared by Jensen-Shannon distance. For the classes, the nearest
+profile decides. For the words it is the profile of the text's language; since a label can
+be wrong, a text too far from that may also be near another one. Everything is DataFrame
+expressions; the only data that reaches the driver is one profile per language.
 
 Defined cases: a null or empty text has no words, so the base rules reject it.
-A text under the minimum lengths is not judged by the distances. Extra columns
-are ignored, repeated rows give repeated results, an empty table gives none.
+A text under the minimum lengths is not judged by the distances. Without a language, or
+with one of which no document passes the base rules, a text has no word distance: it may
+be sound in a language that no profile covers. Extra columns are ignored, repeated rows
+give repeated results, an empty table gives none.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from math import log2, sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.session import stored
@@ -23,18 +27,6 @@ from logweave.session import stored
 # White space that separates words.
 SPACE = r"[\x20\x09-\x0D]+"
 
-# Frequent function words by language.
-COMMON_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf",
-           "für", "ist", "im", "dem", "nicht", "ein", "eine", "als"],
-    "en": ["the", "of", "and", "to", "a", "in", "is", "that", "for", "it", "as", "was", "with",
-           "be", "by", "on", "not", "he", "are", "this"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con",
-           "no", "una", "su", "para", "es", "al"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour",
-           "qui", "dans", "a", "par", "plus", "pas", "au"],
-}
-
 # Character classes of the histogram; "other" holds the rest, symbols for instance.
 CHARACTER_CLASSES = ["lower", "upper", "digit", "space", "sentence", "other"]
 
@@ -49,7 +41,23 @@ class QualityRules:
     max_word_distance: float = 0.32
     min_chars_for_classes: int = 200
     min_words_for_words: int = 100
-    common_words: dict = field(default_factory=lambda: COMMON_WORDS)
+    n_common_words: int = 20
+
+
+@dataclass(frozen=True)
+class LanguageReference:
+    """Mean shares of a language's texts; ``word_share`` ends with that of all other words."""
+
+    lang: str
+    words: list[str]
+    class_share: list[float]
+    word_share: list[float]
+
+    def distance_without_words(self) -> float:
+        """Word distance of a text that holds none of the common words."""
+        rest = self.word_share[-1]
+        terms = 1 - rest + log2(2 / (1 + rest)) + (rest and rest * log2(2 * rest / (1 + rest)))
+        return sqrt(max(0.0, terms / 2))
 
 
 def _repeat_words(windows: Column) -> Column:
@@ -65,15 +73,34 @@ def _only(text: str, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
 
 
-def text_counts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per document: base counts, character-class counts and common-word counts."""
+def _plain_words(text: str) -> Column:
+    """The words of a text in lower case, letters only."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), "")
+
+
+def common_words(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, list[str]]:
+    """The most frequent words of each language, counted over all its documents."""
+    counts = (docs.filter("lang IS NOT NULL")
+              .select("lang", F.explode(_plain_words("text")).alias("word"))
+              .groupBy("lang", "word").agg(F.count("*").alias("n")))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    rows = (counts.withColumn("place", F.row_number().over(order))
+            .filter(F.col("place") <= rules.n_common_words).collect())
+    found = {}
+    for r in sorted(rows, key=lambda r: (r["lang"], r["place"])):
+        found.setdefault(r["lang"], []).append(r["word"])
+    return found
+
+
+def text_counts(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
+    """One row per document: base counts, character-class counts and counts of common ``words``."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    vocabulary = sorted({w for words in rules.common_words.values() for w in words})
+    vocabulary = sorted({w for common in words.values() for w in common})
     rows = docs.select("doc_id", F.col("lang"), text.alias("text"))
     rows = rows.select(
         "doc_id", "lang", "text",
         F.array_remove(F.split("text", SPACE), "").alias("words"),
-        F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "").alias("plain"),
+        _plain_words("text").alias("plain"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
         .alias("lines"),
     )
@@ -123,18 +150,18 @@ def text_counts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     )
 
 
-def _histograms(counts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Adds ``class_share`` and one ``word_share`` per reference language."""
+def _with_class_share(counts: DataFrame) -> DataFrame:
     known = [F.col("letters") - F.col("upper"), F.col("upper"), F.col("digit"),
              F.col("n_chars") - F.col("word_chars"), F.col("sentence")]
     other = F.greatest(F.lit(0), F.col("n_chars") - sum(known[1:], known[0]))
     shares = F.array(*[n / F.col("n_chars") for n in [*known, other]])
-    out = counts.withColumn("class_share", F.when(F.col("n_chars") > 0, shares))
-    for lang, words in rules.common_words.items():
-        listed = F.transform(F.array(*map(F.lit, words)), lambda w: (
-            F.coalesce(F.try_element_at("common", w), F.lit(0)) / F.col("n_plain")))
-        out = out.withColumn(f"word_share_{lang}", F.when(F.col("n_plain") > 0, listed))
-    return out
+    return counts.withColumn("class_share", F.when(F.col("n_chars") > 0, shares))
+
+
+def _word_share(words: Column) -> Column:
+    """The share of each of ``words`` in a text."""
+    return F.when(F.col("n_plain") > 0, F.transform(words, lambda w: (
+        F.coalesce(F.try_element_at("common", w), F.lit(0)) / F.col("n_plain"))))
 
 
 def _with_rest(share: Column) -> Column:
@@ -152,17 +179,53 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / 2))
 
 
-def language_references(shares: DataFrame, rules: QualityRules) -> dict:
-    """Mean histograms of each reference language over its documents that pass the base rules."""
-    n_classes = len(CHARACTER_CLASSES)
-    means = [F.avg(F.get("class_share", i)).alias(f"c{i}") for i in range(n_classes)]
-    means += [F.avg(F.get(f"word_share_{lang}", i)).alias(f"{lang}{i}")
-              for lang, words in rules.common_words.items() for i in range(len(words))]
-    rows = (shares.filter(~F.col("base_failed") & F.col("lang").isin(list(rules.common_words)))
+def _literals(values: list) -> Column:
+    return F.array(*map(F.lit, values))
+
+
+def language_references(shares: DataFrame, words: dict[str, list[str]]) -> list[LanguageReference]:
+    """Mean shares of each language over its documents that pass the base rules."""
+    if not words:
+        return []
+    lists = F.create_map(*[c for lang, own in words.items() for c in (F.lit(lang), _literals(own))])
+    n_classes, n_words = len(CHARACTER_CLASSES), max(map(len, words.values()))
+    means = [F.avg(F.get("class_share", F.lit(i))).alias(f"c{i}") for i in range(n_classes)]
+    means += [F.avg(F.get("own_share", F.lit(i))).alias(f"w{i}") for i in range(n_words)]
+    rows = (shares.filter(~F.col("base_failed") & F.col("lang").isin(list(words)))
+            .withColumn("own_share", _word_share(F.try_element_at(lists, F.col("lang"))))
             .groupBy("lang").agg(*means).collect())
-    return {r["lang"]: ([r[f"c{i}"] for i in range(n_classes)],
-                        [r[f"{r['lang']}{i}"] for i in range(len(rules.common_words[r["lang"]]))])
-            for r in rows}
+    found = []
+    for r in rows:
+        own = words[r["lang"]]
+        share = [r[f"w{i}"] for i in range(len(own))]
+        if None not in share:
+            found.append(LanguageReference(r["lang"], own, [r[f"c{i}"] for i in range(n_classes)],
+                                           [*share, max(0.0, 1 - sum(share))]))
+    return found
+
+
+def _word_distance(references: list[LanguageReference], limit: float) -> Column:
+    """Distance to the reference of the text's language or, beyond ``limit``, to the nearest.
+
+    Where even a text without any common word lies within the limit, being near says
+    nothing, so such a reference only serves texts of its own language.
+    """
+    def listed(some: list[LanguageReference]) -> Column:
+        return F.array(*[F.struct(F.lit(r.lang).alias("lang"), _literals(r.words).alias("words"),
+                                  _literals(r.word_share).alias("share")) for r in some])
+
+    def distance(r: Column) -> Column:
+        return js_distance(_with_rest(_word_share(r["words"])), r["share"])
+
+    if not references:
+        return F.lit(None).cast("double")
+    own = F.get(F.transform(F.filter(listed(references), lambda r: r["lang"] == F.col("lang")),
+                            distance), F.lit(0))
+    telling = [r for r in references if r.distance_without_words() > limit]
+    if not telling:
+        return own
+    return F.when(own <= limit, own).when(own > limit, F.least(own, F.array_min(
+        F.transform(listed(telling), distance))))
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -170,31 +233,25 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, class_distance, word_distance (null where a text is too short
-    to judge) and kept. The counts are stored because they serve both the
-    references and the verdicts.
+    to judge or no reference applies) and kept. The counts are stored because they
+    serve both the references and the verdicts.
     """
-    counts = text_counts(docs, rules).withColumn("base_failed", (
+    words = common_words(docs, rules)
+    counts = text_counts(docs, words).withColumn("base_failed", (
         F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")))
-    shares = _histograms(stored(counts, "text-counts"), rules)
-    references = language_references(shares, rules)
-
-    def nearest(pairs: list[Column]) -> Column:
-        return F.array_min(F.array(*pairs)) if pairs else F.lit(None).cast("double")
-
-    def floats(xs: list[float]) -> Column:
-        return F.array(*map(F.lit, xs))
-
-    by_class = nearest([js_distance(F.col("class_share"), floats(c))
-                        for c, _ in references.values()])
-    by_word = nearest([js_distance(_with_rest(F.col(f"word_share_{lang}")), _with_rest(floats(w)))
-                       for lang, (_, w) in references.items()])
+    shares = _with_class_share(stored(counts, "text-counts"))
+    references = language_references(shares, words)
+    by_class = F.array_min(F.array(*[
+        js_distance(F.col("class_share"), _literals(r.class_share)) for r in references
+    ])) if references else F.lit(None).cast("double")
     judged = shares.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed",
         F.when(F.col("n_chars") >= rules.min_chars_for_classes, by_class)
         .alias("class_distance"),
-        F.when(F.col("n_plain") >= rules.min_words_for_words, by_word).alias("word_distance"))
+        F.when(F.col("n_plain") >= rules.min_words_for_words,
+               _word_distance(references, rules.max_word_distance)).alias("word_distance"))
     far = (F.coalesce(F.col("class_distance") > rules.max_class_distance, F.lit(False))
            | F.coalesce(F.col("word_distance") > rules.max_word_distance, F.lit(False)))
     return judged.withColumn("kept", ~F.col("base_failed") & ~far)

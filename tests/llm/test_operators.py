@@ -57,6 +57,28 @@ def test_quality_counts_equal_plain_python(docs, texts):
         assert not (r.kept and r.base_failed)
 
 
+def test_every_language_has_a_reference(spark):
+    # All texts are made up for this test.
+    rng = random.Random(3)
+    frequent = {"en": "the of and to in is that for it as was with be by on not he are this we",
+                "pl": "i w na z się nie że do to jest o jak po co ale za od tak przez już"}
+
+    def text(lang, share):
+        common = frequent.get(lang, "").split()
+        return " ".join(rng.choice(common) if rng.random() < share else
+                        "".join(rng.choices("bdgklmnprstuwz", k=7)) for _ in range(300))
+
+    # In the language fi no word is frequent, so its reference can't tell others apart.
+    rows = [(lang, text(lang, share)) for lang, share in
+            [("en", 0.4), ("pl", 0.4), ("fi", 0)] for _ in range(20)]
+    rows += [("en", text("pl", 0.4)), (None, text("", 0)), ("en", text("", 0))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                 "doc_id long, lang string, text string")
+    got = quality.judge_quality(docs).orderBy("doc_id").collect()
+    assert [r.kept for r in got] == [True] * 62 + [False]
+    assert [r.doc_id for r in got if r.word_distance is None] == [61]
+
+
 def test_js_distance_ends(spark):
     def lit(*xs):
         return F.array(*map(F.lit, xs))
