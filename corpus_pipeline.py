@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logweave.llm.benchmark import with_benchmark_matches
 from logweave.llm.line_runs import remove_repeated_runs
 from logweave.llm.pieces import with_pieces
-from logweave.llm.quality import judge_quality
+from logweave.llm.quality import keep_sound
 from logweave.llm.queries import piece_model_path
 from logweave.llm.simhash import keep_one_of_each
 from logweave.session import stored
@@ -20,8 +20,7 @@ from logweave.session import stored
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rejected = judge_quality(docs).filter("NOT kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return keep_sound(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

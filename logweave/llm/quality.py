@@ -92,13 +92,16 @@ def common_words(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[
     return found
 
 
-def text_counts(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
-    """One row per document: base counts, character-class counts and counts of common ``words``."""
+def text_counts(docs: DataFrame, words: dict[str, list[str]], carried: list[str]) -> DataFrame:
+    """One row per document: base counts, character-class counts and counts of common ``words``.
+
+    The struct ``document`` holds the columns ``carried``, so their names can't clash.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     vocabulary = sorted({w for common in words.values() for w in common})
-    rows = docs.select("doc_id", F.col("lang"), text.alias("text"))
+    rows = docs.select(F.struct(*carried).alias("document"), "lang", text.alias("text"))
     rows = rows.select(
-        "doc_id", "lang", "text",
+        "document", "lang", "text",
         F.array_remove(F.split("text", SPACE), "").alias("words"),
         _plain_words("text").alias("plain"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -108,7 +111,7 @@ def text_counts(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
         F.sequence(F.lit(0), F.size("words") - 3),
         lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))))
     rows = rows.select(
-        "doc_id", "lang", "text",
+        "document", "lang", "text",
         F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(windows, F.array().cast("array<bigint>")).alias("windows"),
@@ -126,7 +129,7 @@ def text_counts(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
         F.sequence(F.lit(0), F.size("common") - 1),
         lambda i: (i == 0) | (F.get("common", i) != F.get("common", i - 1))))
     rows = rows.select(
-        "doc_id", "lang", "text", "n_words", "n_dup_lines", "n_plain", "word_chars", "letters",
+        "document", "lang", "text", "n_words", "n_dup_lines", "n_plain", "word_chars", "letters",
         "common", ordered.alias("ordered"),
         F.coalesce(starts, F.array().cast("array<int>")).alias("starts"),
     )
@@ -137,7 +140,7 @@ def text_counts(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
         F.get("same", i) | F.when(i > 0, F.get("same", i - 1)), w["p"]))))
     rows = rows.withColumn("repeated", F.coalesce(repeated, F.array().cast("array<int>")))
     return rows.select(
-        "doc_id", "lang", "n_words", "n_dup_lines", "n_plain", "word_chars", "letters",
+        "document", "lang", "n_words", "n_dup_lines", "n_plain", "word_chars", "letters",
         _only("text", r"#*$%&|<>").alias("n_symbols"),
         _only("text", "A-Z").alias("upper"),
         _only("text", "0-9").alias("digit"),
@@ -228,16 +231,13 @@ def _word_distance(references: list[LanguageReference], limit: float) -> Column:
         F.transform(listed(telling), distance))))
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Counts, distances and verdict per document.
+def _judged(docs: DataFrame, rules: QualityRules, carried: list[str]) -> DataFrame:
+    """Counts, distances and verdict beside the struct ``document`` of the columns ``carried``.
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, class_distance, word_distance (null where a text is too short
-    to judge or no reference applies) and kept. The counts are stored because they
-    serve both the references and the verdicts.
+    The counts are stored because they serve both the references and the verdicts.
     """
     words = common_words(docs, rules)
-    counts = text_counts(docs, words).withColumn("base_failed", (
+    counts = text_counts(docs, words, carried).withColumn("base_failed", (
         F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")))
     shares = _with_class_share(stored(counts, "text-counts"))
@@ -246,7 +246,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         js_distance(F.col("class_share"), _literals(r.class_share)) for r in references
     ])) if references else F.lit(None).cast("double")
     judged = shares.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed",
         F.when(F.col("n_chars") >= rules.min_chars_for_classes, by_class)
         .alias("class_distance"),
@@ -255,3 +255,19 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     far = (F.coalesce(F.col("class_distance") > rules.max_class_distance, F.lit(False))
            | F.coalesce(F.col("word_distance") > rules.max_word_distance, F.lit(False)))
     return judged.withColumn("kept", ~F.col("base_failed") & ~far)
+
+
+def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Counts, distances and verdict per document.
+
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    base_failed, class_distance, word_distance (null where a text is too short
+    to judge or no reference applies) and kept.
+    """
+    judged = _judged(docs, rules, ["doc_id"])
+    return judged.select("document.doc_id", *judged.columns[1:])
+
+
+def keep_sound(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, each judged by its own text whatever its doc_id."""
+    return _judged(docs, rules, docs.columns).filter("kept").select("document.*")

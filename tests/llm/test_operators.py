@@ -79,6 +79,17 @@ def test_every_language_has_a_reference(spark):
     assert [r.doc_id for r in got if r.word_distance is None] == [61]
 
 
+def test_rows_are_kept_by_their_own_text(spark):
+    sound = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, "too short"), (1, sound), (1, "too short"), (None, sound + " end")]
+    docs = spark.createDataFrame([(*r, "en", "own") for r in rows],
+                                 "doc_id long, text string, lang string, n_words string")
+    kept = quality.keep_sound(docs)
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect(), key=str) == sorted(
+        [r for r in docs.collect() if r.text != "too short"], key=str)
+
+
 def test_js_distance_ends(spark):
     def lit(*xs):
         return F.array(*map(F.lit, xs))
