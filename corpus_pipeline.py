@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.benchmark import with_benchmark_matches
 from logweave.llm.line_runs import remove_repeated_runs
-from logweave.llm.pieces import with_pieces
+from logweave.llm.pieces import with_checked_pieces
 from logweave.llm.quality import keep_sound
 from logweave.llm.queries import piece_model_path
 from logweave.llm.simhash import keep_one_of_each
@@ -43,8 +43,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the piece ids of each text."""
-    return with_pieces(docs, piece_model_path())
+    """Add the piece ids of each text, and whether decoding them gives back exactly that text."""
+    return with_checked_pieces(docs, piece_model_path()).select(*docs.columns, "checked.*")
 
 
 STAGES = [

@@ -14,6 +14,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logweave.llm import chat, chat_digests, grades, language, line_runs, personal, pieces, simhash
 from logweave.llm import quality, secret_scan
 from logweave.llm.benchmark import WORD as BENCHMARK_WORD
@@ -120,6 +121,12 @@ def test_pieces_round_trip_and_equal_the_library(docs):
         assert np.frombuffer(own.encode([text])[0], np.int32).tolist() == library.encode(text)
 
 
+def test_encoding_stage_checks_its_ids(spark, docs):
+    rows = corpus_pipeline.encoding(spark, docs, "")
+    assert rows.columns == [*docs.columns, "pieces", "round_trip"]
+    assert all(r.round_trip for r in rows.collect())
+
+
 def test_line_runs_equal_all_runs(spark):
     rng = random.Random(3)
     lines = [" ".join(rng.choices("abcdefg", k=rng.choice([0, 1, 3, 5]))) for _ in range(12)]
