@@ -2,11 +2,10 @@
 
 A run counts when it holds at least ``min_words`` words. For every line of a
 document, the shortest window of lines that starts there with that many words is
-taken, and the shortest that ends there. The smallest line hash in a window is
-its fingerprint, so texts that share a run always share fingerprints. Positions
-with equal fingerprints are joined with the earliest one around which the whole
-window reads the same. The windows of a longer match overlap; their union is the
-match extended both ways, line by line, as far as the texts agree.
+taken, and the shortest that ends there. All windows are stored with a hash of
+their lines and joined with the earliest window of the same hash; the smallest line
+hash, as a second part of the key, makes chance matches rarer. The windows of a
+longer match overlap, and their union covers it.
 
 Order of occurrence is doc_id, then line number. A window that overlaps its own
 earliest occurrence (one line many times in a row) stays, so a first copy always
