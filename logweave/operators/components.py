@@ -5,7 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.session import stored
+from logweave.session import stored, temporary_tables
+
+
+def with_smallest(edges: DataFrame) -> DataFrame:
+    """``edges`` (a, b) with ``m``, the smallest b of each a.
+
+    The minima are stored before the join, so that both of its sides have a shuffle
+    of their own: only then can adaptive execution split the rows of a hub over
+    several tasks.
+    """
+    return edges.join(stored(edges.groupBy("a").agg(F.min("b").alias("m")), "smallest"), "a")
+
+
+def _stars(edges: DataFrame) -> bool:
+    """Whether every node has one larger-to-smaller edge at most, and none that has one is a target."""
+    ends = edges.select("a", F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    odd = ends.groupBy("a").agg(F.sum("up").alias("n"), F.min("up").alias("least"))
+    return odd.filter("n > least").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,27 +32,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     larger neighbours, then its smaller ones, to the smallest node it knows, which
     turns any graph into stars in about log(nodes) rounds. A hub is never gathered
     in one place: minima are aggregated before the shuffle, and the joins that
-    bring them back are ones that adaptive execution can split. Links with a null
-    end and links of a node to itself add nothing.
+    bring them back can be split. Links with a null end and links of a node to
+    itself add nothing.
     """
-    edges = stored(links.select("a", "b").filter("a <> b")
-                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "links")
-    before = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select(
-            "a", F.least("a", "m").alias("m"))
-        edges = (both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), "m")
-                 .filter("a <> m").distinct().withColumnRenamed("m", "b"))
-        # Here a > b for every edge: link each node's smaller neighbours to the smallest.
-        lowest = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = stored(edges.join(lowest, "a").select(F.col("b").alias("a"), "m")
-                       .filter("a <> m").union(lowest.select("a", "m")).distinct()
-                       .withColumnRenamed("m", "b"), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            .union(edges.select("b", "b").distinct()))
+    with temporary_tables(links.sparkSession) as keep:
+        edges = stored(links.select("a", "b").filter("a <> b")
+                       .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                       .distinct(), "links")
+        while not _stars(edges):
+            both = with_smallest(edges.union(edges.select("b", "a")))
+            edges = stored(both.filter("b > a").select(
+                F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct(), "links")
+            # Here a > b for every edge: link each node's smaller neighbours to the smallest.
+            stars = with_smallest(edges).select(F.explode(F.array(
+                F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
+                F.struct("a", F.col("m").alias("b")))).alias("edge"))
+            edges = stored(stars.select("edge.*").filter("a <> b").distinct(), "links")
+        return keep(edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                    .union(edges.select("b", "b").distinct()), "components")

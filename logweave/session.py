@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folders written by ``stored`` inside the innermost open ``temporary_tables`` block.
+_block_tables: ContextVar[list[str] | None] = ContextVar("block_tables", default=None)
+
+
 def build_session(master: str = "local[*]", app_name: str = "logweave",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
@@ -56,12 +63,38 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _write_table(df: DataFrame, name: str, block: list[str] | None) -> DataFrame:
+    path = run_dir(df.sparkSession, name)
+    if block is not None:
+        block.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a table in the shared folder and read back.
 
     Later steps reread the rows instead of computing them again, also after
-    an executor is lost.
+    an executor is lost. The table stays until an enclosing
+    :func:`temporary_tables` block ends.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_table(df, name, _block_tables.get())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that :func:`stored` writes inside the block when the block ends.
+
+    Results must be written before that. The block yields a function like
+    ``stored`` for results that outlive it; those belong to the enclosing block,
+    if there is one.
+    """
+    outer, own = _block_tables.get(), []
+    token = _block_tables.set(own)
+    try:
+        yield lambda df, name: _write_table(df, name, outer)
+    finally:
+        _block_tables.reset(token)
+        for folder in own:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -59,3 +59,13 @@ def onoff_line(time: str, imei: str | None, ip: str = "10.0.0.100", kind: str =
     return (f'2024-01-01 08:00:00 {{"areacode":"x","datatime":"1","logid":"{logid}",'
             f'"requestinfo":"{info}","requestip":"{ip}",'
             '"responseinfo":"{\\"errorCode\\":\\"000000\\",\\"flag\\":true,\\"id\\":0}"}')
+
+
+def keyed_line(**fields: str) -> str:
+    """An API or search log line that holds ``fields`` in the outer JSON object."""
+    return "{" + ",".join(f'"{k}":"{v}"' for k, v in fields.items()) + "}"
+
+
+def log_rows(lines: list[str]) -> tuple[list[tuple], str]:
+    """Rows and schema of a log table with these lines."""
+    return [(i, RECEIVED, line) for i, line in enumerate(lines)], LOG_SCHEMA
