@@ -13,11 +13,13 @@ import argparse
 import inspect
 
 from logweave.plans import (
-    access, api, clicks, devices, geography, numbers, pageviews, quality, search, traffic,
+    access, api, clicks, devices, geography, identities, journeys, numbers, pageviews, quality,
+    search, service, traffic,
 )
-from logweave.session import build_session
+from logweave.session import build_session, temporary_tables
 
-MODULES = [access, api, clicks, devices, geography, numbers, pageviews, quality, search, traffic]
+MODULES = [access, api, clicks, devices, geography, identities, journeys, numbers, pageviews,
+           quality, search, service, traffic]
 
 
 def jobs() -> dict:
@@ -52,11 +54,12 @@ def main(argv: list[str] | None = None) -> None:
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(args.master, f"logweave-{args.job}", extra=extra)
     params = dict(p.split("=", 1) for p in args.param)
-    result = available[args.job](spark, args.base, **{k: _value(v) for k, v in params.items()})
-    if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
-    else:
-        result.show(args.show, truncate=False)
+    with temporary_tables(spark):
+        result = available[args.job](spark, args.base, **{k: _value(v) for k, v in params.items()})
+        if args.out:
+            result.write.mode("errorifexists").parquet(args.out)
+        else:
+            result.show(args.show, truncate=False)
     spark.stop()
 
 

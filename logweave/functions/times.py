@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def parse_compact_time(text: Column) -> Column:
     """UTC timestamp of the first 14 characters of ``text``; NULL if shorter or impossible.
 
@@ -36,6 +35,12 @@ def parse_compact_time(text: Column) -> Column:
     return F.when(valid, F.timestamp_seconds(seconds))
 
 
+def parse_time_text(text: Column) -> Column:
+    """UTC timestamp of text that is exactly ``yyyy-MM-dd HH:mm:ss``; NULL for any other."""
+    exact = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(exact, parse_compact_time(F.translate(text, "-: ", "")))
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.session import shared_dir
+from logweave.session import shared_dir, stored, temporary_tables
 
 ONOFF_FACT_KEYS = ["imei", "day_id", "hour", "ip", "region_code", "latn_code"]
 CLICK_FACT_KEYS = ["day_id", "hour_id", "id", "name", "note", "channelno", "imei", "requestip",
@@ -77,6 +77,37 @@ def sum_or_null(c: str, name: str) -> Column:
     return F.sum(c).cast("long").alias(name)
 
 
+def grouped_median(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``(key, rows, name)``: exact median of ``value`` for each key, NULLs left out.
+
+    For an even number of rows it is the mean of the two middle ones. Equal values are
+    counted, then put in order over range partitions, so the values of one key may lie in
+    many tasks. What goes before a partition comes from one row for each key and partition.
+    """
+    with temporary_tables(df.sparkSession) as keep:
+        counts = df.filter(F.col(value).isNotNull()).groupBy(key, value).agg(
+            F.count("*").alias("_n"))
+        # The stored partition number fixes the order for both uses below.
+        dealt = stored(counts.repartitionByRange(key, value)
+                       .withColumn("_part", F.spark_partition_id()), "ordered-values")
+        parts = dealt.groupBy(key, "_part").agg(F.sum("_n").alias("_size"))
+        of_key = Window.partitionBy(key)
+        before = F.sum("_size").over(of_key.orderBy("_part")) - F.col("_size")
+        parts = parts.select(key, "_part", before.alias("_before"),
+                             F.sum("_size").over(of_key).alias("rows"))
+        up_to = F.sum("_n").over(Window.partitionBy(key, "_part").orderBy(value))
+        placed = dealt.withColumn("_up_to", up_to).join(parts, [key, "_part"]).withColumn(
+            "_up_to", F.col("_up_to") + F.col("_before"))
+
+        def holds(position: Column) -> Column:
+            last = F.col("_up_to")
+            return ((position > last - F.col("_n")) & (position <= last)).cast("int")
+
+        middle = holds(F.floor((F.col("rows") + 1) / 2)) + holds(F.floor(F.col("rows") / 2) + 1)
+        return keep(placed.withColumn("_middle", middle).filter("_middle > 0").groupBy(key, "rows")
+                    .agg((F.sum(F.col(value) * F.col("_middle")) / 2).alias(name)), "medians")
+
+
 def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataFrame:
     """Rank every row by ``order`` (1-based) without moving all rows into one partition.
 

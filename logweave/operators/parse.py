@@ -63,22 +63,29 @@ def drop_exit_events(lines: DataFrame, col: str = "line") -> DataFrame:
     return lines.filter(~F.col(col).contains(EXIT_MARK))
 
 
-def with_device_event(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
-                      col: str = "line") -> DataFrame:
-    """``keep`` columns plus ``imei`` and ``event_time``, for lines that yield an event.
+def onoff_events_or_null(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
+                         col: str = "line") -> DataFrame:
+    """``keep`` columns plus ``imei`` and ``event_time`` of every on/off line.
 
     ``imei`` is the first escaped imei whose value is ASCII letters or digits,
-    else ``''``; ``event_time`` is the first 14 logid characters read as UTC.
-    Lines without a logid, with a shorter one, or with an impossible time
-    yield nothing.
+    else ``''``; ``event_time`` is the first 14 logid characters read as UTC, or
+    NULL without a logid, with a shorter one, or with an impossible time.
     """
     line = F.col(col)
     parsed = select_once(lines, *[F.col(c) for c in keep],
                          first_group(line, IMEI_PATTERN).alias("imei"),
                          first_group(line, LOGID_PATTERN).alias("_logid"))
-    timed = select_once(parsed, *[F.col(c) for c in keep], F.col("imei"),
-                        parse_compact_time(F.col("_logid")).alias("event_time"))
-    return timed.filter(F.col("event_time").isNotNull())
+    return select_once(parsed, *[F.col(c) for c in keep], F.col("imei"),
+                       parse_compact_time(F.col("_logid")).alias("event_time"))
+
+
+def with_device_event(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
+                      col: str = "line") -> DataFrame:
+    """``keep`` columns plus ``imei`` and ``event_time``, for lines that yield an event.
+
+    Lines without a valid time yield nothing.
+    """
+    return onoff_events_or_null(lines, keep, col).filter(F.col("event_time").isNotNull())
 
 
 def device_events(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -121,22 +128,26 @@ def onoff_fields(lines: DataFrame) -> DataFrame:
                     F.substring("_logid", 9, 2).alias("hour"), "ip"))
 
 
-def click_fields(lines: DataFrame) -> DataFrame:
-    """Click lines holding imei, logid and requestip, one column per click field.
+def click_text(line: Column) -> Column:
+    """A click line without double quotes, backslashes, '{' and tabs, as its patterns expect."""
+    return F.translate(line, '"\\{\t', "")
+
+
+def click_fields(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """``keep`` columns and the click fields of click lines holding imei, logid and requestip.
 
-    Double quotes, backslashes, '{' and tabs are deleted and '}' is kept, so the
-    patterns rely on the key order of the click payload. Lines whose logid has
-    fewer than 10 characters are dropped.
+    '}' is kept, so the patterns rely on the key order of the click payload. Lines
+    whose logid has fewer than 10 characters are dropped.
     """
     cleaned = (keep_lines(lines, ["imei", "logid", "requestip"])
-               .select("line_id", F.translate(F.col("line"), '"\\{\t', "").alias("_text")))
+               .select(*keep, click_text(F.col("line")).alias("_text")))
     text = F.col("_text")
     cols = {k: first_group(text, p) for k, p in CLICK_PATTERNS.items()}
-    return (select_once(cleaned, F.col("line_id"), *[c.alias(k) for k, c in cols.items()])
+    return (select_once(cleaned, *[F.col(c) for c in keep], *[c.alias(k) for k, c in cols.items()])
             .filter(F.length("logid") >= 10)
-            .select("line_id", F.substring("logid", 1, 8).alias("day_id"),
+            .select(*keep, F.substring("logid", 1, 8).alias("day_id"),
                     F.substring("logid", 9, 2).alias("hour_id"), "id", "name", "note",
-                    "channelno", "imei", "requestip", "querynum"))
+                    "channelno", "imei", "requestip", "querynum", "logid"))
 
 
 def api_fields(lines: DataFrame, keep: list[str] | None = None,

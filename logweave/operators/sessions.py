@@ -181,6 +181,69 @@ def sessions(events: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> Data
                       (F.col("_end") - F.col("_sid")).cast("long").alias("online_seconds"))
 
 
+def stays(events: DataFrame, place: str, key: str = "imei") -> DataFrame:
+    """``(key, place, valid_from, valid_to)``: a key's longest runs of events at one place.
+
+    Events are ordered by time, those of one second by place. ``valid_to`` is the start
+    of the key's next stay, NULL for the last one. Runs are cut within each UTC day;
+    a summary of one row for each active day tells which runs go on past midnight and
+    when the next one starts.
+    """
+    s = (events.select(key, place, F.unix_seconds("event_time").alias("_t")).distinct()
+         .withColumn("_d", F.floor(F.col("_t") / DAY_SECONDS)))
+    in_day = Window.partitionBy(key, "_d").orderBy("_t", place)
+    runs = (s.withColumn("_before", F.lag(place).over(in_day))
+            .filter(F.col("_before").isNull() | (F.col("_before") != F.col(place)))
+            .withColumn("_next", F.lead("_t").over(in_day)))
+    opening = F.col("_before").isNull()
+    days = runs.groupBy(key, "_d").agg(
+        F.max(F.when(opening, F.col(place))).alias("_first_place"),
+        F.max(F.when(opening, F.col("_t"))).alias("_first"),
+        F.min(F.when(~opening, F.col("_t"))).alias("_change"),
+        F.max(F.when(F.col("_next").isNull(), F.struct("_t", place)))[place].alias("_last_place"))
+    by_day = Window.partitionBy(key).orderBy("_d")
+    from_end = Window.partitionBy(key).orderBy(F.desc("_d")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    days = (days.withColumn("_goes_on", F.coalesce(
+                F.lag("_last_place").over(by_day) == F.col("_first_place"), F.lit(False)))
+            .withColumn("_start", F.when(F.col("_goes_on"), F.col("_change"))
+                        .otherwise(F.col("_first")))
+            .select(key, "_d", "_goes_on", F.min("_start").over(from_end).alias("_day_next")))
+    return (_join_days(runs, days, key).filter(~(F.col("_before").isNull() & F.col("_goes_on")))
+            .select(key, place, F.timestamp_seconds("_t").alias("valid_from"),
+                    F.timestamp_seconds(F.coalesce("_next", "_day_next")).alias("valid_to")))
+
+
+def actions_in_sessions(found: DataFrame, actions: DataFrame, kinds: list[str],
+                        gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
+    """Sessions of :func:`sessions` with the number of actions of each kind in them.
+
+    ``actions`` has the key, ``event_time`` and ``kind``. An action belongs to the session
+    that began last before it, if that ended less than ``gap`` seconds before; sessions
+    without actions stay. There is no range join: sessions, one piece for each UTC day
+    that they reach into, and the actions, summed by second, are put in order together.
+    """
+    start, end = F.unix_seconds("session_start"), F.unix_seconds("session_end")
+    pieces = found.select(
+        key, start.alias("_start"), end.alias("_end"),
+        F.explode(F.sequence(F.floor(start / DAY_SECONDS), F.floor((end + gap - 1) / DAY_SECONDS)))
+        .alias("_d"), *[F.lit(0).cast("long").alias(k) for k in kinds])
+    pieces = pieces.withColumn("_t", F.greatest("_start", F.col("_d") * DAY_SECONDS))
+    counts = actions.groupBy(key, F.unix_seconds("event_time").alias("_t")).agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in kinds])
+    counts = counts.withColumn("_d", F.floor(F.col("_t") / DAY_SECONDS))
+    rows = pieces.unionByName(counts, allowMissingColumns=True)
+    # A session comes before the actions of its first second.
+    so_far = (Window.partitionBy(key, "_d").orderBy("_t", F.asc_nulls_last("_start"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = (rows.withColumn("_start", F.last("_start", ignorenulls=True).over(so_far))
+            .withColumn("_end", F.last("_end", ignorenulls=True).over(so_far))
+            .filter(F.col("_t") < F.col("_end") + gap))
+    return rows.groupBy(key, "_start", "_end").agg(*[F.sum(k).alias(k) for k in kinds]).select(
+        key, F.timestamp_seconds("_start").alias("session_start"),
+        F.timestamp_seconds("_end").alias("session_end"), *kinds)
+
+
 def anchored_sessions(events: DataFrame, gap: int = ANCHOR_GAP, key: str = "imei") -> DataFrame:
     """``(key, logins, total_seconds)`` measured from the start of the current login.
 

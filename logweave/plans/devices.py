@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.times import utc_date, utc_day, utc_time_text
 from logweave.operators import sessions as S
-from logweave.operators.geo import locate_codes
+from logweave.operators.geo import UNKNOWN_CODE, locate_codes
 from logweave.operators.metrics import count_by
 from logweave.operators.parse import (
     device_events as parse_device_events, drop_exit_events, event_type, keep_lines,
@@ -218,6 +218,18 @@ def province_online_time(spark: SparkSession, base: str) -> DataFrame:
                     F.coalesce("online_seconds", F.lit(0)).cast("long").alias("online_seconds")))
 
 
+def device_province_stays(spark: SparkSession, base: str) -> DataFrame:
+    """History of each device's province, with the time each stay began and ended.
+
+    Events without a device or outside every known province are left out and end no stay.
+    """
+    ev = with_device_event(_onoff(spark, base), keep=("line",)).filter(F.col("imei") != "").select(
+        "imei", "event_time", request_ip(F.col("line")).alias("ip"))
+    placed = locate_codes(ev, geo_dimension(spark, base), "ip", guard="length").filter(
+        F.col("province_code") != UNKNOWN_CODE)
+    return S.stays(placed, "province_code")
+
+
 def cross_log_devices(spark: SparkSession, base: str) -> DataFrame:
     """Devices (other than '') seen in both the on/off and the click log, with both counts."""
     onoff = device_event_counts(spark, base).filter(F.col("imei") != "")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.metrics import frequency_histogram, ranked_top, split_tokens, value_counts
+from logweave.operators.pairs import frequent_pairs
 from logweave.plans.common import table
 from logweave.session import stored
 
@@ -50,6 +51,19 @@ def number_frequency_report(spark: SparkSession, base: str, k: int = 30,
         "rank", "tel_num", "cnts")
 
 
+def numbers_looked_up_together(spark: SparkSession, base: str, min_lists: int = 3) -> DataFrame:
+    """Pairs of numbers that ``min_lists`` or more lists contain together.
+
+    ``similarity`` is the share of such lists among those with at least one of the two.
+    """
+    lists = table(spark, base, "number_lists").select(
+        F.col("list_id").alias("basket"), F.array_distinct(F.filter(
+            F.split("line", ",", -1), lambda t: F.length(t) > 1)).alias("items"))
+    return frequent_pairs(lists, min_lists).select(
+        F.col("item_a").alias("number_a"), F.col("item_b").alias("number_b"),
+        F.col("baskets").alias("lists"), "similarity")
+
+
 def _partition_summary(counters: int):
     """Per-partition Misra-Gries summary; self-contained so tasks need only pandas."""
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
