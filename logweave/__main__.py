@@ -14,12 +14,12 @@ import inspect
 
 from logweave.plans import (
     access, api, clicks, devices, geography, identities, journeys, numbers, pageviews, quality,
-    search, service, traffic,
+    returns, search, service, traffic,
 )
 from logweave.session import build_session, temporary_tables
 
 MODULES = [access, api, clicks, devices, geography, identities, journeys, numbers, pageviews,
-           quality, search, service, traffic]
+           quality, returns, search, service, traffic]
 
 
 def jobs() -> dict:
