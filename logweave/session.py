@@ -63,10 +63,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _write_table(df: DataFrame, name: str, block: list[str] | None) -> DataFrame:
-    path = run_dir(df.sparkSession, name)
+def _table_dir(spark: SparkSession, name: str, block: list[str] | None) -> str:
+    path = run_dir(spark, name)
     if block is not None:
         block.append(path)
+    return path
+
+
+def _write_table(df: DataFrame, name: str, block: list[str] | None) -> DataFrame:
+    path = _table_dir(df.sparkSession, name, block)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -81,6 +86,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return _write_table(df, name, _block_tables.get())
 
 
+def stored_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder that goes with the tables of :func:`stored`, for files written otherwise."""
+    return _table_dir(spark, name, _block_tables.get())
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove the tables that :func:`stored` writes inside the block when the block ends.
