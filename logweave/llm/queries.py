@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.benchmark import with_benchmark_matches
+from logweave.llm.centroids import cluster_vectors
 from logweave.llm.language import train_language_model, with_language
 from logweave.llm.line_runs import remove_repeated_runs
 from logweave.llm.personal import KINDS, with_personal_spans
 from logweave.llm.pieces import with_checked_pieces
 from logweave.llm.quality import judge_quality
 from logweave.llm.simhash import near_duplicates
+from logweave.llm.token_files import read_token_files, write_token_files
+from logweave.llm.vectors import whole_numbers
+from logweave.session import stored_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -82,3 +87,19 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     plain = F.filter("personal_spans", lambda s: s["kind"].isin(base_kinds))
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"),
                         listed(F.col("personal_spans")).alias("spans"))
+
+
+def document_token_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the token ids of all documents; position, length and checksum of each, read back."""
+    folder = folder or stored_folder(spark, "token-files")
+    write_token_files(documents(spark, base),
+                      os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), folder)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster of every embedding, its distance to the centroid, and how tight the clusters are."""
+    rows = spark.read.parquet(f"{base}/embeddings.parquet")
+    return cluster_vectors(rows.select("vec_id", whole_numbers(F.col("embedding"), 1024, 64)
+                                       .alias("vector")))
