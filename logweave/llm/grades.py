@@ -6,8 +6,9 @@ of reaching each grade, by which documents are selected. Words are taken as they
 in lower case, and once more by their last three bytes, which shows endings and marks.
 
 Defined cases: null and empty texts have no words and get the grade that the thresholds
-alone give. Unrated documents (null) aren't learned from; without any rating training
-fails with a clear message. Repeated rows get equal grades; other columns pass through.
+alone give. Unrated documents (null) aren't learned from; without any rating there is no
+model, all grades are null and no document is selected. Repeated rows get equal grades;
+other columns pass through.
 """
 
 from __future__ import annotations
@@ -47,8 +48,6 @@ class GradeModel:
     def __init__(self, buckets: list[np.ndarray], grades: list[int], steps: int = 250,
                  penalty: float = 1e-4):
         self.grades = sorted(set(grades))
-        if not self.grades:
-            raise ValueError("no rated documents to learn from")
         n, levels = len(grades), len(self.grades) - 1
         above = np.searchsorted(self.grades, grades)[:, None] > np.arange(levels)
         row = np.repeat(np.arange(n), [len(b) for b in buckets])
@@ -89,7 +88,7 @@ class GradeModel:
 
 
 def train_grade_model(docs: DataFrame, ratings: DataFrame,
-                      sample_docs: int = SAMPLE_DOCS) -> GradeModel:
+                      sample_docs: int = SAMPLE_DOCS) -> GradeModel | None:
     """Learn from a sample of about ``sample_docs`` ``ratings`` (doc_id, grade) of ``docs``."""
     @F.arrow_udf("array<int>")
     def buckets(text: pa.Array) -> pa.Array:
@@ -101,15 +100,21 @@ def train_grade_model(docs: DataFrame, ratings: DataFrame,
     chosen = ratings.sample(min(1.0, sample_docs / max(1, ratings.count())), seed=42)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = rows.select("grade", buckets("text").alias("buckets")).toArrow()
+    if not found.num_rows:
+        return None
     return GradeModel([x.values.to_numpy() for x in found["buckets"]], found["grade"].to_pylist())
 
 
-def with_grades(docs: DataFrame, model: GradeModel, least_grade: int,
+def with_grades(docs: DataFrame, model: GradeModel | None, least_grade: int,
                 least_probability: float = 0.5) -> DataFrame:
     """``docs`` with expected_grade, at_least (probabilities by grade) and selected: whether
     ``least_grade`` is reached with at least ``least_probability``. Columns of these names are
     replaced."""
     docs = docs.drop("expected_grade", "at_least")
+    if model is None:
+        return docs.withColumns({"expected_grade": F.lit(None).cast("double"),
+                                 "at_least": F.lit(None).cast("array<double>"),
+                                 "selected": F.lit(False)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(GRADE_TYPE)

@@ -79,10 +79,11 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     found = stored(docs.select("doc_id", F.inline(windows("text"))), "line-windows")
     key = ["fingerprint", "content"]
-    earliest = (found.groupBy(*key)
-                .agg(F.count("*").alias("n"),
-                     F.min(F.struct("doc_id", "first_line", "last_line")).alias("earliest"))
-                .filter("n > 1").select(*key, "earliest"))
+    # Stored before the join, so that the windows of a very common passage can be split in it.
+    earliest = stored(found.groupBy(*key)
+                      .agg(F.count("*").alias("n"),
+                           F.min(F.struct("doc_id", "first_line", "last_line")).alias("earliest"))
+                      .filter("n > 1").select(*key, "earliest"), "earliest-windows")
     same_doc = F.col("doc_id").eqNullSafe(F.col("earliest.doc_id"))
     return (found.join(earliest, key)
             .filter(~same_doc | (F.col("first_line") > F.col("earliest.last_line")))

@@ -7,8 +7,9 @@ findings, so the false positives of one's own corpus are what it learns to remov
 Everything is DataFrame expressions and Spark's own forest.
 
 Defined cases: null and empty texts have no candidates. Null paths and words count as
-empty. Repeated rows give repeated findings; an empty table gives none. Training needs
-findings of both labels.
+empty. Repeated rows give repeated findings; an empty table gives none. Without a labelled
+finding there is no model, and nothing is found; if all labels are equal, so are all verdicts.
+Secrets are never stored: training keeps only what the forest sees of a finding.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.session import stored, temporary_tables
+
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 # Characters of text kept on each side of a candidate.
 NEIGHBOURHOOD = 40
@@ -91,22 +94,33 @@ def with_features(findings: DataFrame) -> DataFrame:
 
 
 def train_secret_model(findings: DataFrame, trees: int = 30,
-                       depth: int = 6) -> RandomForestClassificationModel:
+                       depth: int = 6) -> RandomForestClassificationModel | None:
     """Fit the forest to labelled findings: path, before, value, after and label (1: a secret)."""
-    rows = with_features(findings).select("features", F.col("label").cast("double"))
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=42).fit(rows)
+    with temporary_tables(findings.sparkSession):
+        rows = stored(with_features(findings.filter("label IS NOT NULL")).select(
+            "features", F.col("label").cast("double")), "finding-features")
+        if rows.isEmpty():
+            return None
+        return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=42).fit(rows)
 
 
-def find_secrets(docs: DataFrame, model: RandomForestClassificationModel,
+def find_secrets(docs: DataFrame, model: RandomForestClassificationModel | None,
                  path: str = "source") -> DataFrame:
     """Every candidate with its probability of being a secret and the verdict.
 
     Returns doc_id, start, end (exclusive), value_sha256 (never the secret itself),
     probability and is_secret.
     """
-    judged = model.transform(with_features(candidates(docs, path)))
+    seen = with_features(candidates(docs, path))
+    if model is None:
+        judged = seen.filter("false").withColumns({
+            "probability": F.lit(0.0), "prediction": F.lit(0.0)})
+    else:
+        # A model that only knows harmless findings has no probability of a secret.
+        judged = model.transform(seen).withColumn("probability", F.coalesce(
+            F.get(vector_to_array("probability"), 1), F.lit(0.0)))
     return judged.select(
         "doc_id", "start", (F.col("start") + F.length("value")).alias("end"),
         F.sha2("value", 256).alias("value_sha256"),
-        F.get(vector_to_array("probability"), 1).alias("probability"),
+        "probability",
         (F.col("prediction") == 1).alias("is_secret"))

@@ -17,8 +17,10 @@ chunks. Other columns are ignored.
 
 from __future__ import annotations
 
+import os
+import string
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,34 +40,54 @@ CHUNK_TYPE = ("shard int, chunk int, first long, n_ids long, doc_ids array<long>
               "lengths array<long>, planes array<binary>")
 # Words whose ids a task remembers.
 REMEMBERED_WORDS = 1 << 19
+CHARS_AT_ONCE = 1 << 20
+# ASCII punctuation but the apostrophe, which may begin a token of its own ('s).
+MARKS = string.punctuation.replace("'", "")
 
 
 class WordEncoder:
-    """Packed ids of texts, for a tokenizer whose tokens never reach over white space.
+    """Packed ids of texts, for a tokenizer that ignores case, and whose tokens never reach over white
+    space or from letters to punctuation.
 
-    Every different word is encoded once. Texts are only cut at spaces and line feeds; the
-    tokenizer sees to all other white space itself.
+    Every different word is encoded once, without the punctuation at its end. Texts are only cut
+    at spaces and line feeds; the tokenizer sees to all other white space itself.
     """
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Packed ids of each text, worked out for a bounded number of characters at a time."""
+        start = chars = 0
+        for end, text in enumerate(texts, 1):
+            chars += len(text or "")
+            if chars >= CHARS_AT_ONCE or end == len(texts):
+                yield from self._encode_together(texts[start:end])
+                start, chars = end, 0
+
+    def _encode_together(self, texts: list[str | None]) -> Iterator[bytes]:
         words = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         known = self.known
-        new = list({w for of_text in words for w in of_text} - known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([known[w] for w in of_text]) for of_text in words]
-
-
-@lru_cache(maxsize=2)
-def _encoder(definition: bytes) -> WordEncoder:
-    """One encoder for each task process, with the words it remembers."""
-    return WordEncoder(definition)
+        new = {w for of_text in words for w in of_text} - known.keys()
+        # Each word as letters (ASCII ones in lower case) and the punctuation behind them.
+        parts = {}
+        for word in new:
+            letters = word.rstrip(MARKS)
+            if letters.isalpha():
+                marks = word[len(letters):]
+                parts[word] = letters.lower() if letters.isascii() else letters, marks
+        self._learn(new - parts.keys() | {part for both in parts.values() for part in both})
+        for word, (letters, marks) in parts.items():
+            known[word] = known[letters] + known[marks] if marks else known[letters]
+        return (b"".join([known[w] for w in of_text]) for of_text in words)
+
+    def _learn(self, words: set[str]) -> None:
+        new = list(words - self.known.keys())
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, found))
 
 
 def to_planes(ids: bytes) -> list[bytes]:
@@ -92,6 +114,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Of this task alone: task processes are kept, and would keep its words. A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = WordEncoder(definition.value)
         shard = TaskContext.get().partitionId()
         chunk = first = held = 0
         doc_ids, parts = [], []
@@ -104,7 +129,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                 list(CHUNK_FIELDS))
 
         for batch in batches:
-            texts = _encoder(definition.value).encode(batch.column("text").to_pylist())
+            texts = encoder.encode(batch.column("text").to_pylist())
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)
