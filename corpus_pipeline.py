@@ -2,11 +2,12 @@
 
 Each stage takes all documents that the stage before it kept. Its result is written as
 Parquet to the shared folder and read again, so a lost executor costs one stage at most.
+Only the result of the last stage stays there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.benchmark import with_benchmark_matches
@@ -15,7 +16,18 @@ from logweave.llm.pieces import with_checked_pieces
 from logweave.llm.quality import keep_sound
 from logweave.llm.queries import piece_model_path
 from logweave.llm.simhash import keep_one_of_each
-from logweave.session import stored
+from logweave.session import temporary_tables
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns in one, where their names clash with no result."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias("document"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> list[Column]:
+    """The ``columns`` that :func:`packed` put together, in their order."""
+    return [docs[c] if c in ("doc_id", "text") else docs["document"][c].alias(c) for c in columns]
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,9 +37,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete passages that an earlier document has; n_chars follows the text."""
-    edited = remove_repeated_runs(docs).withColumn("n_chars", F.when(
-        F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return edited.select(docs.columns)
+    edited = remove_repeated_runs(packed(docs))
+    kept = edited.select(*unpacked(edited, docs.columns), F.col("lines_removed").alias("_removed"))
+    if "n_chars" not in docs.columns:
+        return kept.drop("_removed")
+    return kept.withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text").cast("long"))
+                           .otherwise(F.col("n_chars"))).drop("_removed")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +53,19 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return (with_benchmark_matches(docs, benchmark)
-            .filter(F.size("benchmark_matches") == 0).select(docs.columns))
+    searched = with_benchmark_matches(packed(docs), benchmark)
+    return searched.filter(F.size("benchmark_matches") == 0).select(
+        *unpacked(searched, docs.columns))
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the piece ids of each text, and whether decoding them gives back exactly that text."""
-    return with_checked_pieces(docs, piece_model_path()).select(*docs.columns, "checked.*")
+    """Add the piece ids of each text, and whether decoding them gives back exactly that text.
+
+    They replace columns of the same names, ``pieces`` and ``round_trip``.
+    """
+    kept = [c for c in docs.columns if c.lower() not in ("pieces", "round_trip")]
+    encoded = with_checked_pieces(packed(docs), piece_model_path())
+    return encoded.select(*unpacked(encoded, kept), "checked.*")
 
 
 STAGES = [
@@ -59,6 +80,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents in ``<sf_dir>/documents.parquet``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    *earlier, (last_name, last) = STAGES
+    with temporary_tables(spark) as keep:
+        for name, stage in earlier:
+            with temporary_tables(spark) as keep_docs:
+                docs = keep_docs(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        return keep(last(spark, docs, sf_dir), last_name)

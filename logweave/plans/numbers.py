@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from logweave.operators.metrics import frequency_histogram, ranked_top, split_tokens, value_counts
 from logweave.operators.pairs import frequent_pairs
 from logweave.plans.common import table
-from logweave.session import stored
+from logweave.session import stored, stored_folder
+from logweave.sources.files import read_parquet
 
 # Counters kept per partition by the heavy-hitter summary.
 SUMMARY_COUNTERS = 1000
+PREVIEW_ROWS = 20
 
 
 def _tokens(spark: SparkSession, base: str) -> DataFrame:
@@ -36,17 +38,22 @@ def number_frequency_histogram(spark: SparkSession, base: str) -> DataFrame:
     return frequency_histogram(number_value_counts(spark, base))
 
 
-def number_frequency_report(spark: SparkSession, base: str, k: int = 30,
-                            report: bool = True) -> DataFrame:
-    """The ``k`` most frequent tokens (ties by ascending token); prints the distinct count
-    and the frequency histogram."""
+def number_frequency_report(spark: SparkSession, base: str, k: int = 30, report: bool = True,
+                            out: str | None = None) -> DataFrame:
+    """The ``k`` most frequent tokens (ties by ascending token).
+
+    With ``report``, the whole frequency histogram is written as Parquet to ``out`` (a fresh
+    shared folder by default), and the distinct count and the histogram's first rows are printed.
+    """
     counts = number_value_counts(spark, base)
     if report:
         # The report and the returned rows share the counts, which are far fewer than the tokens.
         counts = stored(counts, "number-counts")
-        print("distinct numbers:", counts.count())
-        histogram = frequency_histogram(counts)
-        histogram.orderBy("n").show(max(1, histogram.count()), truncate=False)
+        out = out or stored_folder(spark, "number-histogram")
+        frequency_histogram(counts).write.mode("errorifexists").parquet(out)
+        histogram = read_parquet(spark, out)
+        print("distinct numbers:", histogram.agg(F.sum("values")).first()[0] or 0)
+        histogram.orderBy("n").show(PREVIEW_ROWS, truncate=False)
     return ranked_top(counts, [F.desc("cnts"), F.asc("tel_num")], k).select(
         "rank", "tel_num", "cnts")
 

@@ -37,12 +37,13 @@ def test_api_reload_of_a_day_without_rows(spark, tmp_path):
     assert api.api_usage_day_reload(spark, base, "20240101", str(tmp_path / "fact")).count() == 0
 
 
-def test_histogram_report_has_every_frequency(spark, capsys):
+def test_histogram_report_has_every_frequency(spark, capsys, tmp_path):
     rows = [(i, "20240101", ",".join([f"1390000{i:04d}"] * i)) for i in range(1, 131)]
     base = write_tables(spark, number_lists=(rows, "list_id long, day_id string, line string"))
-    numbers.number_frequency_report(spark, base)
-    printed = capsys.readouterr().out
-    assert "only showing" not in printed and "|130|" in printed.replace(" ", "")
+    out = str(tmp_path / "histogram")
+    numbers.number_frequency_report(spark, base, out=out)
+    assert "distinct numbers: 130" in capsys.readouterr().out
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == [(n, 1) for n in range(1, 131)]
 
 
 def test_digits_end_with_the_text(spark):
