@@ -16,7 +16,8 @@ from logweave.llm import centroids, negatives, queries, token_files
 from logweave.llm.vectors import whole_numbers
 
 TEXTS = [None, "", " \n\t", "a", "It's 12 o'clock…  ΑΣ Σ é ́x", "\x1c\x85 b c\r\nd",
-         "<|endoftext|> and so on", "long words and short ones\n" * 900, "漢字 😀 ½ ﬁ"]
+         "<|endoftext|> and so on", "long words and short ones\n" * 900, "漢字 😀 ½ ﬁ",
+         "İstanbul and Izmir, ǅ e\u0301te\u0301!"]
 
 
 def test_token_files_read_back(spark, monkeypatch, tmp_path):
