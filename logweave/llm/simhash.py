@@ -150,8 +150,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     links = (keyed.repartition("key").sortWithinPartitions("key")
              .mapInArrow(_link_groups, "a long, b long"))
     components = connected_components(links)
-    classes = nodes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # Stored before the join, so that the documents of a very common fingerprint can be split in it.
+    classes = stored(nodes.join(components, "node", "left").select(
+        "fingerprint", F.coalesce("component", "node").alias("component_id")), "classes")
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
