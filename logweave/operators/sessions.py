@@ -134,6 +134,25 @@ def combine_days(states: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") ->
         .cast("long").alias("online_seconds"))
 
 
+def active_spans(events: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
+    """``(key, span, first_t, last_t)``: first and last second with an event in each span.
+
+    Spans are fixed stretches of ``gap`` seconds, so no two events of one lie ``gap``
+    apart: these two times are all that logins and online seconds depend on.
+    """
+    t = F.unix_seconds("event_time")
+    return (events.groupBy(key, F.floor(t / gap).alias("span"))
+            .agg(F.min(t).alias("first_t"), F.max(t).alias("last_t")))
+
+
+def summary_of_spans(spans: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
+    """Logins and online seconds per key from the output of :func:`active_spans`."""
+    states = spans.select(key, F.col("span").alias("_d"), "first_t", "last_t",
+                          F.lit(0).alias("long_gaps"),
+                          (F.col("last_t") - F.col("first_t")).alias("online"))
+    return combine_days(states, gap, key)
+
+
 def summary_rows(s: DataFrame, gap: int = LOGIN_GAP, key: str = "imei") -> DataFrame:
     """Per-key logins and online seconds from the output of :func:`neighbours`."""
     g = F.col("_next") - F.col("_t")

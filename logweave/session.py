@@ -11,6 +11,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Folders written by ``stored`` inside the innermost open ``temporary_tables`` block.
 _block_tables: ContextVar[list[str] | None] = ContextVar("block_tables", default=None)
 
@@ -21,7 +23,7 @@ def build_session(master: str = "local[*]", app_name: str = "logweave",
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
     skewed joins are split at run time; the session time zone is UTC because
-    every log time in these jobs is read as UTC.
+    every log time in these jobs is read as UTC. Streams keep their state on disk.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -30,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "logweave",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.ui.enabled", "false")
     )
     for key, value in (extra or {}).items():

@@ -1,12 +1,13 @@
 """Incremental jobs over log folders read as streams.
 
-Logs land as Parquet files; each job reads them with the file stream source
-(progress and offsets in a checkpoint folder) and handles every micro-batch
-with the same DataFrame code as the batch jobs. A micro-batch writes its
-contribution to ``<out>/parts/batch=<id>`` with an overwrite of exactly that
-folder, so a batch replayed after a failure replaces its own earlier output
-instead of adding to it: no line is counted twice or lost, whatever the
-arrival order. The current result is the merge of all batch contributions
-(a sum of partial counts, distinct devices, or the latest per-device
-update), which also folds in lines that arrive days late.
+Logs land as Parquet files; each job reads them with the file stream source and
+aggregates them with the same operators as the batch jobs. Spark keeps the
+aggregates in its state store and the progress in the checkpoint folder, so a
+stopped job goes on where it was, and lines that arrive days late still count.
+
+After every micro-batch the groups that changed are written to
+``<out>/changes/batch=<id>``. A batch that is repeated after a failure replaces its
+folder with the same rows. All values only move one way (counts and last times grow,
+first times fall), so the current value of a group is the largest or smallest
+one written for it, whatever the order.
 """

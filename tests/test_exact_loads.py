@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +81,19 @@ def test_session_stream_passes_batches_of_exit_events(spark, tmp_path):
     first = run(DAYS[:1], "0")
     assert len(first) == 1 and first[0][0] == "dev1"
     assert run(DAYS[1:], "3") == first
+
+
+def test_sessions_of_a_stream_equal_plain_python_in_any_order(spark, tmp_path):
+    rng = random.Random(5)
+    steps = [0, 1, 300, 599, 600, 601, 5000, 90000]
+    times = list(accumulate(rng.choices(steps, k=120), initial=1704100000))
+    gaps = [b - a for a, b in zip(times, times[1:])]
+    want = ("dev1", 1 + sum(g >= 600 for g in gaps), sum(g for g in gaps if g < 600))
+    rng.shuffle(times)
+    texts = [dt.datetime.fromtimestamp(t, dt.timezone.utc).strftime("%Y%m%d%H%M%S") for t in times]
+    source, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for start in range(0, len(texts), 50):
+        folder = _onoff(spark, texts[start:start + 50])
+        spark.read.parquet(f"{folder}/onoff_lines.parquet").write.mode("append").parquet(source)
+        jobs.session_summary_stream(spark, source, out, str(tmp_path / "state")).awaitTermination()
+    assert [tuple(r) for r in jobs.read_session_summary(spark, out).collect()] == [want]
