@@ -1,11 +1,12 @@
 """Line deduplication: delete runs of lines that already occurred earlier in the corpus.
 
-A run counts when it holds at least ``min_words`` words. For every line of a
-document, the shortest window of lines that starts there with that many words is
-taken, and the shortest that ends there. All windows are stored with a hash of
-their lines and joined with the earliest window of the same hash; the smallest line
-hash, as a second part of the key, makes chance matches rarer. The windows of a
-longer match overlap, and their union covers it.
+A run counts when it holds at least ``min_words`` words. Texts are winnowed: for every
+line, the shortest window of lines that starts there with that many words, and the
+shortest that ends there, select the line with the smallest hash. Equal passages
+select equal lines, so only lines that are selected twice or more can be part of a
+repeated run. From those, matches are extended both ways, to each window that selected
+the line: a window repeats if all its lines do, which a hash of them tells. The
+windows of a longer match overlap, and their union covers it.
 
 Order of occurrence is doc_id, then line number. A window that overlaps its own
 earliest occurrence (one line many times in a row) stays, so a first copy always
@@ -21,6 +22,7 @@ alike. Other columns pass through; an empty table gives an empty one.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -32,13 +34,14 @@ from pyspark.sql import functions as F
 from logweave.llm.arrays import signed, struct_lists
 from logweave.session import stored
 
-WINDOW_FIELDS = {"fingerprint": pa.int64(), "content": pa.int64(), "first_line": pa.int32(),
-                 "last_line": pa.int32()}
-WINDOW_TYPE = ("array<struct<fingerprint:bigint,content:bigint,first_line:int,last_line:int>>")
+WINDOW_FIELDS = {"content": pa.int64(), "first_line": pa.int32(), "last_line": pa.int32()}
+SELECTED_TYPE = ("array<struct<fingerprint:bigint,"
+                 "windows:array<struct<content:bigint,first_line:int,last_line:int>>>>")
 
 
-def line_windows(text: str | None, min_words: int) -> list[tuple[int, int, int, int]]:
-    """(fingerprint, content hash, first line, last line) of a text's shortest windows."""
+def winnowed(text: str | None, min_words: int) -> list[tuple[int, list[tuple[int, int, int]]]]:
+    """The lines that the windows of a text select: each one's hash, and its windows as
+    (content hash, first line, last line)."""
     lines = [(i, line, n) for i, line in enumerate((text or "").split("\n"))
              if (n := len(line.split()))]
     before = list(accumulate((n for _, _, n in lines), initial=0))
@@ -56,8 +59,11 @@ def line_windows(text: str | None, min_words: int) -> list[tuple[int, int, int,
     packed, hashes = hashes.tobytes(), signed(hashes)
     spans = sorted(spans)
     content = signed(xxhash.xxh3_64_intdigest(packed[8 * a:8 * b]) for a, b in spans)
-    return [(min(hashes[a:b]), c, lines[a][0], lines[b - 1][0])
-            for (a, b), c in zip(spans, content)]
+    selected = defaultdict(list)
+    for (a, b), c in zip(spans, content):
+        place = hashes.index(min(hashes[a:b]), a)
+        selected[place].append((c, lines[a][0], lines[b - 1][0]))
+    return [(hashes[place], windows) for place, windows in selected.items()]
 
 
 def without_lines(text: str, runs: list[dict]) -> str:
@@ -72,14 +78,23 @@ def without_lines(text: str, runs: list[dict]) -> str:
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """doc_id, first_line, last_line of every window that repeats an earlier one."""
-    @F.arrow_udf(WINDOW_TYPE)
-    def windows(text: pa.Array) -> pa.Array:
-        return struct_lists((line_windows(t, min_words) for t in text.to_pylist()),
-                            WINDOW_FIELDS)
-
-    found = stored(docs.select("doc_id", F.inline(windows("text"))), "line-windows")
+    @F.arrow_udf(SELECTED_TYPE)
+    def selected_lines(text: pa.Array) -> pa.Array:
+        of_each = [winnowed(t, min_words) for t in text.to_pylist()]
+        lines = [line for found in of_each for line in found]
+        windows = struct_lists((w for _, w in lines), WINDOW_FIELDS)
+        ends = pa.array(accumulate(map(len, of_each), initial=0), pa.int32())
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
+            [pa.array([h for h, _ in lines], pa.int64()), windows], ["fingerprint", "windows"]))
+
+    selected = stored(docs.select("doc_id", F.inline(selected_lines("text"))), "selected-lines")
+    # Both counts are stored before their join, so that the rows of a very common line or
+    # passage can be split in it.
+    repeated = stored(selected.groupBy("fingerprint").count().filter("count > 1")
+                      .select("fingerprint"), "repeated-lines")
+    found = stored(selected.join(repeated, "fingerprint")
+                   .select("doc_id", "fingerprint", F.inline("windows")), "line-windows")
     key = ["fingerprint", "content"]
-    # Stored before the join, so that the windows of a very common passage can be split in it.
     earliest = stored(found.groupBy(*key)
                       .agg(F.count("*").alias("n"),
                            F.min(F.struct("doc_id", "first_line", "last_line")).alias("earliest"))

@@ -127,6 +127,25 @@ def test_encoding_stage_checks_its_ids(spark, docs):
     assert all(r.round_trip for r in rows.collect())
 
 
+def test_equal_passages_select_equal_lines():
+    rng = random.Random(4)
+
+    def lines(n):
+        return [" ".join(rng.choices("abcdefghijk", k=rng.randrange(1, 9))) for _ in range(n)]
+
+    shared = lines(12)
+    (one, first), (two, second) = [
+        (text, line_runs.winnowed("\n".join(text), 12))
+        for text in (lines(9) + shared + lines(5), lines(2) + shared + lines(7))]
+
+    def inside(found, start):
+        return {(h, c, a - start, b - start) for h, windows in found for c, a, b in windows
+                if start <= a and b < start + len(shared)}
+
+    assert inside(first, 9) == inside(second, 2) != set()
+    assert len(first) < len(one) and len(second) < len(two)
+
+
 def test_line_runs_equal_all_runs(spark):
     rng = random.Random(3)
     lines = [" ".join(rng.choices("abcdefg", k=rng.choice([0, 1, 3, 5]))) for _ in range(12)]
