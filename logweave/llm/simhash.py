@@ -41,7 +41,7 @@ BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
 KEYS = list(combinations(BLOCKS, 3))
 # Reference fingerprints of the pivot tables: any fixed, well spread values do.
 PIVOTS = np.array([xxhash.xxh64_intdigest(b"pivot %d" % i) for i in range(16)], np.uint64)
-# Groups up to this size are compared row against shifted row, larger ones member by member.
+# Groups up to this size are compared row against shifted row, larger ones through an index.
 SMALL_GROUP = 8
 
 
@@ -75,13 +75,48 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.select("doc_id", simhash("text").alias("fingerprint"))
 
 
-def _near(table: np.ndarray, prints: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+def _near(table: np.ndarray, prints: np.ndarray, i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
     """Which pairs (i, j) lie within the limit: first by the pivot table, then by their bits."""
     near = np.abs(table[i] - table[j]).max(axis=1) <= MAX_DISTANCE
-    near[near] = np.bitwise_count(prints[i[near]] ^ prints[j[near]]) <= MAX_DISTANCE
+    near[near] = np.bitwise_count((prints[i] ^ prints[j])[near]) <= MAX_DISTANCE
     return near
 
 
+def _index(prints: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """For each part of the bits: the number of every fingerprint's value, and the positions of
+    each value.
+
+    The bits that differ inside the group are dealt to one part more than a near pair has
+    differing bits, so such a pair has equal values in some part.
+    """
+    differ = int(np.bitwise_or.reduce(prints ^ prints[0]))
+    bits = [1 << b for b in range(64) if differ >> b & 1]
+    for part in range(MAX_DISTANCE + 1):
+        values = prints & np.uint64(sum(bits[part::MAX_DISTANCE + 1]))
+        numbers = np.unique(values, return_inverse=True)[1]
+        ends = np.cumsum(np.bincount(numbers))
+        yield numbers, np.split(np.argsort(numbers, kind="stable"), ends[:-1])
+
+
+def _large_group_links(table: np.ndarray, prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of one group, each with the ones that it is the first to reach."""
+    parts = list(_index(prints))
+    waiting = np.ones(len(prints), bool)
+    for first in range(len(prints)):
+        reached = [first] if waiting[first] else []
+        waiting[first] = False
+        while reached:
+            member = reached.pop()
+            for numbers, places in parts:
+                # Members leave the index when they are reached, so a dense group is done soon.
+                found = places[numbers[member]]
+                found = places[numbers[member]] = found[waiting[found]]
+                if len(found) and len(hits := found[_near(table, prints, member, found)]):
+                    waiting[hits] = False
+                    reached.extend(hits.tolist())
+                    yield member, hits
+
+
 def group_links(keys: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of linked rows that connect each group of equal ``keys`` (sorted)."""
     table = np.bitwise_count(prints[:, None] ^ PIVOTS).astype(np.int8)
@@ -95,41 +130,38 @@ def group_links(keys: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.nd
         left.append(i)
         right.append(i + shift)
     for start, size in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
-        # Members leave the pool when they are reached, so a dense group is done soon.
-        pool, reached = np.arange(start, start + size), []
-        while len(pool) or reached:
-            if not reached:
-                reached.append(pool[0])
-                pool = pool[1:]
-            member = reached.pop()
-            near = _near(table, prints, np.full(len(pool), member), pool)
-            hits = pool[near]
-            left.append(np.full(len(hits), member))
-            right.append(hits)
-            reached.extend(hits)
-            pool = pool[~near]
+        group = slice(start, start + size)
+        for member, hits in _large_group_links(table[group], prints[group]):
+            left.append(np.full(len(hits), start + member))
+            right.append(start + hits)
     return np.concatenate(left), np.concatenate(right)
 
 
 def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links inside every group of rows sorted by key; a group may span batches."""
-    rest = None
+    held: list[np.ndarray] = []
 
-    def links(rows: np.ndarray) -> pa.RecordBatch:
-        a, b = group_links(rows[0], rows[1].view(np.uint64))
-        return pa.RecordBatch.from_arrays([pa.array(rows[2][a]), pa.array(rows[2][b])], ["a", "b"])
+    def links() -> Iterator[pa.RecordBatch]:
+        rows = np.concatenate(held, axis=1)
+        if rows.size:
+            a, b = group_links(rows[0], rows[1].view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(rows[2][a]), pa.array(rows[2][b])],
+                                             ["a", "b"])
 
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = np.stack([batch.column(c).to_numpy() for c in ("key", "fingerprint", "node")])
-        rows = rows if rest is None else np.concatenate([rest, rows], axis=1)
-        last = np.searchsorted(rows[0], rows[0][-1])
-        rest = rows[:, last:]
-        if last:
-            yield links(rows[:, :last])
-    if rest is not None:
-        yield links(rest)
+        last = 0
+        if not held or held[-1][0, -1] != rows[0, -1]:
+            # All groups but that of the last row are complete.
+            last = np.searchsorted(rows[0], rows[0, -1])
+            held.append(rows[:, :last])
+            yield from links()
+            held = []
+        held.append(rows[:, last:])
+    if held:
+        yield from links()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -127,6 +128,44 @@ def test_encoding_stage_checks_its_ids(spark, docs):
     assert all(r.round_trip for r in rows.collect())
 
 
+def components_of_pairs(n, pairs):
+    smallest = list(range(n))
+
+    def root(i):
+        while smallest[i] != i:
+            i = smallest[i]
+        return i
+
+    for a, b in pairs:
+        a, b = sorted((root(a), root(b)))
+        smallest[b] = a
+    return [root(i) for i in range(n)]
+
+
+def test_links_of_groups_over_batches_equal_all_pairs():
+    rng = random.Random(6)
+    prints = {rng.getrandbits(64) for _ in range(40)}
+    while len(prints) < 700:  # chains and clusters around the first ones
+        near = rng.choice(sorted(prints))
+        for _ in range(rng.randrange(1, 6)):
+            near ^= 1 << rng.randrange(64)
+        prints.add(near)
+    prints = sorted(prints)
+    rng.shuffle(prints)
+    keys = [0] * 5 + [1] * 600 + [2] * (len(prints) - 605)
+    table = pa.table({"key": pa.array(keys, pa.int64()),
+                      "fingerprint": pa.array(np.array(prints, np.uint64).view(np.int64)),
+                      "node": pa.array(range(len(prints)), pa.int64())})
+    want = components_of_pairs(len(prints), (
+        (i, j) for i in range(len(prints)) for j in range(i)
+        if keys[i] == keys[j] and (prints[i] ^ prints[j]).bit_count() <= 3))
+    for size in (1, 7, 300, 1000):
+        links = [(r["a"], r["b"]) for batch in simhash._link_groups(
+            iter(table.to_batches(max_chunksize=size))) for r in batch.to_pylist()]
+        assert components_of_pairs(len(prints), links) == want
+        assert len(links) < len(prints)
+
+
 def test_equal_passages_select_equal_lines():
     rng = random.Random(4)
 
