@@ -6,11 +6,11 @@ get a SimHash fingerprint. A multi-index over the items' fingerprints cuts the 6
 bits into one block more than the allowed number of differing bits, so every item
 within that radius shares a block with the window. Candidates within the radius
 are verified by the exact weighted similarity of their shingles (a shingle weighs
-as often as it occurs). Windows with too few shingles that an item has can't
-reach the similarity and aren't hashed.
+as often as it occurs). A text is only searched for the items that share enough
+shingles with it to reach the similarity, in windows that hold enough of those.
 
-The benchmark is taken in blocks of bounded size, each searched in all documents,
-so it may grow.
+The benchmark is taken in blocks of bounded size, one after the other, each searched
+in all documents, so it may grow.
 
 Defined cases: null and empty texts hold no item; items under five words are too
 short to tell from ordinary text and never match. Repeated items and documents
@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.arrays import struct_lists
+from logweave.session import stored
 
 WORD = re.compile(r"\w+")
 SHINGLE = 5
@@ -83,41 +85,50 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
 
 
 class ItemIndex:
-    """The items of one block of the benchmark, by size and fingerprint block."""
+    """The items of one block of the benchmark, by their shingles and fingerprints."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.places: dict[str, int] = {}
-        by_size = defaultdict(list)
+        self.item_ids, self.bags, prints = [], [], []
         for item_id, text in items:
             words = WORD.findall((text or "").lower())
             if len(words) >= SHINGLE:
                 for word in words:
                     self.places.setdefault(word, len(self.places) + 1)
-                ids = np.array([_word_id(w) for w in words], np.uint64)
-                by_size[len(words) - SHINGLE + 1].append((item_id, _shingles(ids)))
+                shingles = _shingles(np.array([_word_id(w) for w in words], np.uint64))
+                self.item_ids.append(item_id)
+                self.bags.append(Counter(shingles.tolist()))
+                prints.append(_simhashes(shingles, len(shingles))[0])
+        self.prints = np.array(prints, np.uint64)
+        self.blocks = _blocks(self.prints)
+        self.sizes = np.array([bag.total() for bag in self.bags], np.int64)
+        # Similarity s of two bags of one size needs 2 s / (1 + s) of it shared.
+        self.least = np.ceil(2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY) * self.sizes - 1e-9)
         # Hashes of the item words by place; place 0 stands for all other words.
         self.word_ids = np.array([0, *map(_word_id, self.places)], np.uint64)
-        # All shingles of the items in order, and the item sizes that have each.
-        sizes_of = defaultdict(set)
-        for size, entries in by_size.items():
-            for shingle in np.unique(np.concatenate([s for _, s in entries])).tolist():
-                sizes_of[shingle].add(size)
-        self.known = np.array(sorted(sizes_of), np.uint64)
-        self.sizes_of = [sizes_of[s] for s in self.known.tolist()]
-        self.sizes = {}
-        for size, entries in sorted(by_size.items()):
-            prints = np.concatenate([_simhashes(s, size) for _, s in entries])
-            blocks = _blocks(prints)
-            # shares[b, v] tells which items have the value v in block b.
-            shares = np.stack([blocks[:, b] == v for b in range(RADIUS + 1)
-                               for v in range(16)]).reshape(RADIUS + 1, 16, -1)
-            bags = [Counter(s.tolist()) for _, s in entries]
-            self.sizes[size] = [i for i, _ in entries], bags, prints, shares
+        # All shingles in order, and for each the items that have it, with its weight there.
+        shingles = np.fromiter((s for bag in self.bags for s in bag), np.uint64)
+        order = np.argsort(shingles, kind="stable")
+        self.known, starts = np.unique(shingles[order], return_index=True)
+        self.starts = np.append(starts, len(shingles))
+        self.having = np.repeat(np.arange(len(self.bags)), [len(b) for b in self.bags])[order]
+        self.weights = np.fromiter((n for bag in self.bags for n in bag.values()), np.int64)[order]
+
+    def _shared(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(entry, item) pairs of the shingles ``entries``, for items that have enough of them."""
+        entries = np.unique(entries)
+        counts = self.starts[entries + 1] - self.starts[entries]
+        at = np.arange(counts.sum()) + np.repeat(self.starts[entries] - np.cumsum(counts) + counts,
+                                                 counts)
+        items, numbers = np.unique(self.having[at], return_inverse=True)
+        enough = np.bincount(numbers, self.weights[at]) >= self.least[items]
+        kept = enough[numbers]
+        return np.repeat(entries, counts)[kept], self.having[at][kept]
 
     def matches(self, text: str | None) -> list[tuple[int, int, int, float]]:
         """The best window of every item that the text holds."""
         words = WORD.findall((text or "").lower())
-        if len(words) < SHINGLE or not self.sizes:
+        if len(words) < SHINGLE or not self.item_ids:
             return []
         places = np.fromiter(map(self.places.get, words, repeat(0)), np.int64, len(words))
         seen = places > 0
@@ -127,25 +138,23 @@ class ItemIndex:
         entry = np.searchsorted(self.known, shingles)
         entry[entry == len(self.known)] = 0
         hits = self.known[entry] == shingles
-        by_size = defaultdict(list)
-        for position, e in zip(at[hits].tolist(), entry[hits].tolist()):
-            for size in self.sizes_of[e]:
-                by_size[size].append(position)
+        at, entry = at[hits], entry[hits]
+        if not len(at):
+            return []
+        shared, having = self._shared(entry)
         best: dict[int, tuple[float, int, int]] = {}
-        for size, positions in by_size.items():
+        for size in np.unique(self.sizes[having]).tolist():
             if size > n:
                 continue
-            items = self.sizes[size]
+            of_size = self.sizes[having] == size
+            items = np.unique(having[of_size])
             marks = np.zeros(n + 1, np.int32)
-            marks[np.array(positions) + 1] = 1
+            marks[at[np.isin(entry, shared[of_size])] + 1] = 1
             marks = np.cumsum(marks)
-            # Similarity s of two bags of one size needs 2 s / (1 + s) of it shared.
-            least = math.ceil(2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY) * size - 1e-9)
-            starts = np.flatnonzero(marks[size:] - marks[:-size] >= least)
+            starts = np.flatnonzero(marks[size:] - marks[:-size] >= self.least[items[0]])
             while len(starts):
                 end = np.searchsorted(starts, starts[0] + WINDOWS_AT_ONCE)
-                for found in self._verified(words, starts[:end], size, *items):
-                    item, start, similarity = found
+                for item, start, similarity in self._verified(words, starts[:end], size, items):
                     if (similarity, -start) > (best.get(item, (0, 0, 0))[0], -best.get(
                             item, (0, 0, 0))[1]):
                         best[item] = (similarity, start, size + SHINGLE - 1)
@@ -153,22 +162,24 @@ class ItemIndex:
         return [(item, start, length, s)
                 for item, (s, start, length) in best.items()]
 
-    @staticmethod
-    def _verified(words, starts, size, item_ids, bags, prints, shares):
+    def _verified(self, words: list[str], starts: np.ndarray, size: int,
+                  items: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """(item, start, similarity) of windows that pass index, radius and exact check."""
         first, last = int(starts[0]), int(starts[-1]) + size + SHINGLE - 1
         shingles = _shingles(np.array([_word_id(w) for w in words[first:last]], np.uint64))
         windows = _simhashes(shingles, size)[starts - first]
-        candidates = np.zeros((len(windows), len(item_ids)), bool)
+        # shares[b, v] tells which items have the value v in block b.
+        shares = self.blocks[items].T[:, None] == np.arange(16)[:, None]
+        candidates = np.zeros((len(windows), len(items)), bool)
         for b, values in enumerate(_blocks(windows).T):
             candidates |= shares[b, values]
         w, i = np.nonzero(candidates)
-        near = np.bitwise_count(windows[w] ^ prints[i]) <= RADIUS
-        for w, i in zip(w[near], i[near]):
+        near = np.bitwise_count(windows[w] ^ self.prints[items[i]]) <= RADIUS
+        for w, i in zip(w[near], items[i[near]]):
             start = int(starts[w])
             bag = Counter(shingles[start - first:start - first + size].tolist())
-            if (s := weighted_similarity(bag, bags[i])) >= MIN_SIMILARITY:
-                yield item_ids[i], start, s
+            if (s := weighted_similarity(bag, self.bags[i])) >= MIN_SIMILARITY:
+                yield self.item_ids[i], start, s
 
 
 def _search(index: Broadcast):
@@ -185,10 +196,16 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark item (item_id, text) that a text holds."""
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = math.ceil(chars / BLOCK_CHARS)
-    found = [F.array().cast(MATCH_TYPE)]
+    docs = docs.withColumn("benchmark_matches", F.array().cast(MATCH_TYPE))
+    index = None
     for block in range(blocks):
+        if index:
+            # The searched texts are stored first, so that tasks hold one index at a time.
+            docs = stored(docs, "searched")
+            index.unpersist()
         of_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
         rows = benchmark.filter(of_block).select("item_id", "text").collect()
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows]))
-        found.append(_search(index)("text"))
-    return docs.withColumn("benchmark_matches", F.concat(*found))
+        docs = docs.withColumn("benchmark_matches",
+                               F.concat("benchmark_matches", _search(index)("text")))
+    return docs

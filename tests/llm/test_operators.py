@@ -16,8 +16,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logweave.llm import chat, chat_digests, grades, language, line_runs, personal, pieces, simhash
-from logweave.llm import quality, secret_scan
+from logweave.llm import benchmark, chat, chat_digests, grades, language, line_runs, personal
+from logweave.llm import pieces, quality, secret_scan, simhash
 from logweave.llm.benchmark import WORD as BENCHMARK_WORD
 from logweave.llm.benchmark import weighted_similarity, with_benchmark_matches
 
@@ -240,7 +240,7 @@ def test_group_links_connect_like_all_pairs():
     assert roots(zip(*map(np.ndarray.tolist, one_group))) == roots(pairs)
 
 
-def test_benchmark_matches_equal_every_window(spark):
+def test_benchmark_matches_equal_every_window(spark, monkeypatch):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(400)]
     items = [(i, " ".join(rng.choices(words, k=rng.randrange(20, 60)))) for i in range(20)]
@@ -270,6 +270,9 @@ def test_benchmark_matches_equal_every_window(spark):
                    for s in range(len(all_of) - n + 1)):
                 want.add((i, k))
     assert got == want and len(want) >= 20
+    monkeypatch.setattr(benchmark, "BLOCK_CHARS", sum(len(text) for _, text in items) // 3)
+    in_blocks = with_benchmark_matches(docs, bench).select("doc_id", F.inline("benchmark_matches"))
+    assert {(r.doc_id, r.item_id) for r in in_blocks.collect()} == want
     assert with_benchmark_matches(docs, bench.limit(0)).filter(
         F.size("benchmark_matches") > 0).count() == 0
 
