@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.components import connected_components
-from logweave.session import stored
+from logweave.session import stored, temporary_tables
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SEED = 42
@@ -181,10 +181,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
         .alias("key"))
     links = (keyed.repartition("key").sortWithinPartitions("key")
              .mapInArrow(_link_groups, "a long, b long"))
-    components = connected_components(links)
-    # Stored before the join, so that the documents of a very common fingerprint can be split in it.
-    classes = stored(nodes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")), "classes")
+    with temporary_tables(docs.sparkSession) as keep:
+        components = connected_components(stored(links, "fingerprint-links"))
+        # Stored before the join, so that the documents of a very common fingerprint can be split in it.
+        classes = keep(nodes.join(components, "node", "left").select(
+            "fingerprint", F.coalesce("component", "node").alias("component_id")), "classes")
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

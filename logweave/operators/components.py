@@ -18,28 +18,39 @@ def with_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(stored(edges.groupBy("a").agg(F.min("b").alias("m")), "smallest"), "a")
 
 
-def _stars(edges: DataFrame) -> bool:
-    """Whether every node has one larger-to-smaller edge at most, and none that has one is a target."""
-    ends = edges.select("a", F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
-    odd = ends.groupBy("a").agg(F.sum("up").alias("n"), F.min("up").alias("least"))
-    return odd.filter("n > least").isEmpty()
+def _upper_ends(edges: DataFrame) -> DataFrame:
+    """Every node a with a smaller neighbour: the smallest one, b, and whether it is a's only neighbour.
+
+    In ``edges`` (a, b), which may repeat, b is the smaller end.
+    """
+    ends = edges.select("a", "b").union(edges.select("b", F.lit(None)))
+    return ends.groupBy("a").agg(
+        F.min("b").alias("b"), F.max("b").alias("last"), F.max(F.isnull("b")).alias("has_larger")
+    ).filter("b IS NOT NULL").select("a", "b", F.expr("b = last AND NOT has_larger").alias("hangs"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns a and b, of one type).
 
-    A component is named by its smallest node. Each round connects every node's
-    larger neighbours, then its smaller ones, to the smallest node it knows, which
-    turns any graph into stars in about log(nodes) rounds. A hub is never gathered
-    in one place: minima are aggregated before the shuffle, and the joins that
-    bring them back can be split. Links with a null end and links of a node to
-    itself add nothing.
+    A component is named by its smallest node. Each round first sets aside the nodes
+    that hang on one smaller node, since they belong wherever that one does. It then
+    connects every remaining node's larger neighbours, then its smaller ones, to the
+    smallest node it knows, which turns any graph into stars, and so into hanging nodes,
+    in about log(nodes) rounds. Later rounds only carry what is still undecided. A hub is
+    never gathered in one place: minima are aggregated before the shuffle, and the joins
+    that bring them back can be split. Links with a null end and links of a node to
+    itself add nothing. ``links`` are read twice, so store them if they are costly.
     """
     with temporary_tables(links.sparkSession) as keep:
-        edges = stored(links.select("a", "b").filter("a <> b")
-                       .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                       .distinct(), "links")
-        while not _stars(edges):
+        edges = links.filter("a <> b").select(F.greatest("a", "b").alias("a"),
+                                              F.least("a", "b").alias("b"))
+        set_aside = []
+        while True:
+            ends = stored(_upper_ends(edges), "ends")
+            set_aside.append(ends.filter("hangs").select("a", "b"))
+            edges = stored(edges.join(ends.filter("NOT hangs").select("a"), "a", "left_semi"), "links")
+            if edges.isEmpty():
+                break
             both = with_smallest(edges.union(edges.select("b", "a")))
             edges = stored(both.filter("b > a").select(
                 F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct(), "links")
@@ -48,5 +59,11 @@ def connected_components(links: DataFrame) -> DataFrame:
                 F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
                 F.struct("a", F.col("m").alias("b")))).alias("edge"))
             edges = stored(stars.select("edge.*").filter("a <> b").distinct(), "links")
-        return keep(edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-                    .union(edges.select("b", "b").distinct()), "components")
+        # What was set aside last hangs on the smallest nodes; the rest follows in reverse order.
+        *earlier, last = set_aside
+        found = keep(last.toDF("node", "component"), "components")
+        for hanging in reversed(earlier):
+            placed = hanging.join(found.toDF("b", "component"), "b", "left").select(
+                F.col("a").alias("node"), F.coalesce("component", "b").alias("component"))
+            found = found.union(keep(placed, "components"))
+        return found.union(found.select("component", "component").distinct())

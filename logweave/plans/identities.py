@@ -10,7 +10,7 @@ from logweave.operators.api import DEVICE_KEYS, device_id
 from logweave.operators.components import connected_components
 from logweave.operators.parse import api_fields
 from logweave.plans.common import table
-from logweave.session import stored, temporary_tables
+from logweave.session import stored
 
 
 def _identifier(kind: str, value: Column, missing: str) -> Column:
@@ -19,7 +19,10 @@ def _identifier(kind: str, value: Column, missing: str) -> Column:
 
 
 def _identifiers(spark: SparkSession, base: str) -> DataFrame:
-    """The distinct combinations of identifiers on the lines of three logs."""
+    """The first identifier of a line, a, with each other one, b, over three logs.
+
+    b is NULL where a line has only one. Equal pairs are one.
+    """
     line = F.col("line")
 
     def field(kind: str, key: str) -> Column:
@@ -32,7 +35,10 @@ def _identifiers(spark: SparkSession, base: str) -> DataFrame:
         _identifier("phone", F.col("querynum"), "noqueryNum"))
     search = table(spark, base, "search_lines").select(
         field("device", "imei"), field("sim", "imsi"), field("phone", "mobileNO"))
-    return onoff.union(api).union(search).toDF("device", "sim", "phone").distinct()
+    ids = onoff.union(api).union(search).toDF("device", "sim", "phone").select(
+        F.array_compact(F.array("device", "sim", "phone")).alias("ids"))
+    return ids.select(F.get("ids", F.lit(0)).alias("a"),
+                      F.explode_outer(F.slice("ids", 2, 2)).alias("b")).filter("a IS NOT NULL").distinct()
 
 
 def identity_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -41,17 +47,13 @@ def identity_groups(spark: SparkSession, base: str) -> DataFrame:
     Identifiers on one line belong together, and so does everything that chains of
     lines connect, across the on/off, API and search logs. A group is named by its
     smallest ``kind:value``. A line adds two links at most, from its first identifier
-    to the others, and equal combinations are one, so a number that millions of lines
-    carry costs one link for each partner.
+    to the others, and equal links are one, so a number that millions of lines carry
+    costs one link for each partner.
     """
-    with temporary_tables(spark) as keep:
-        found = stored(_identifiers(spark, base).select(
-            F.array_compact(F.array("device", "sim", "phone")).alias("ids")), "identifiers")
-        links = found.select(F.col("ids")[0].alias("a"),
-                             F.explode(F.slice("ids", 2, 2)).alias("b"))
-        nodes = found.select(F.explode("ids").alias("node")).distinct()
-        groups = nodes.join(connected_components(links), "node", "left").select(
-            F.substring_index("node", ":", 1).alias("kind"),
-            F.expr("substring(node, locate(':', node) + 1)").alias("value"),
-            F.coalesce("component", "node").alias("group_id"))
-        return keep(groups, "identity-groups")
+    found = stored(_identifiers(spark, base), "identifiers")
+    linked = connected_components(found)
+    alone = found.filter("b IS NULL").select(F.col("a").alias("node")).join(linked, "node", "left_anti")
+    return linked.union(alone.select("node", "node")).select(
+        F.substring_index("node", ":", 1).alias("kind"),
+        F.expr("substring(node, locate(':', node) + 1)").alias("value"),
+        F.col("component").alias("group_id"))

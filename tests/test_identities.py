@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+from logweave.operators import components
 from logweave.operators.components import connected_components, with_smallest
 from logweave.plans.identities import identity_groups
+from logweave.session import stored
 from tests.tables import keyed_line, log_rows, write_tables
 
 
@@ -43,6 +45,22 @@ def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_finished_groups_are_not_carried_through_later_rounds(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(components, "stored", counted)
+    pairs = spark.range(5000).selectExpr("1000 + 2 * id a", "1001 + 2 * id b")
+    chain = spark.range(60).selectExpr("id a", "id + 1 b")
+    assert connected_components(pairs.union(chain)).count() == 10061
+    # The links and the nodes set aside, once each, and what the chain needs.
+    assert sum(sizes) < 2 * 5000 + 5000
+
+
 def test_rows_of_a_hub_are_split_over_tasks(spark):
     small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
