@@ -18,17 +18,17 @@ chunks. Other columns are ignored.
 from __future__ import annotations
 
 import os
-import string
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 CHUNK_IDS = 1 << 17
 BLOCK_IDS = 1 << 14
@@ -38,56 +38,76 @@ CHUNK_FIELDS = {"shard": pa.int32(), "chunk": pa.int32(), "first": pa.int64(), "
                 "planes": pa.list_(pa.binary())}
 CHUNK_TYPE = ("shard int, chunk int, first long, n_ids long, doc_ids array<long>, "
               "lengths array<long>, planes array<binary>")
-# Words whose ids a task remembers.
-REMEMBERED_WORDS = 1 << 19
-CHARS_AT_ONCE = 1 << 20
-# ASCII punctuation but the apostrophe, which may begin a token of its own ('s).
-MARKS = string.punctuation.replace("'", "")
+# Text whose words are looked up together, and words of letters that the tokenizer gets in one text.
+BYTES_AT_ONCE = 1 << 25
+WORDS_AT_ONCE = 200
+# Latin and Cyrillic letters, each with one lower-case letter, then ASCII punctuation. The apostrophe is
+# left out, since it may begin a token of its own ('s); so is the dotted capital I, which becomes two characters.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ"
+LETTERS_AND_MARKS = rf"^(?P<letters>[{LETTERS}]+)(?P<marks>[!-&(-/:-@\[-`{{-~]*)$"
 
 
 class WordEncoder:
-    """Packed ids of texts, for a tokenizer that ignores case, and whose tokens never reach over white
-    space or from letters to punctuation.
+    """Packed ids of texts, for a byte-level tokenizer that ignores case, and whose tokens never reach over
+    white space or from letters to punctuation.
 
-    Every different word is encoded once, without the punctuation at its end. Texts are only cut
-    at spaces and line feeds; the tokenizer sees to all other white space itself.
+    Every different word is encoded once, without its case and the punctuation at its end. Words of plain
+    letters need no cleaning or splitting, which takes longer than finding their tokens, so they go to the
+    tokenizer's model without it. Texts are only cut at spaces and line feeds; the tokenizer sees to all
+    other white space itself.
     """
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Packed ids of each text, worked out for a bounded number of characters at a time."""
-        start = chars = 0
-        for end, text in enumerate(texts, 1):
-            chars += len(text or "")
-            if chars >= CHARS_AT_ONCE or end == len(texts):
-                yield from self._encode_together(texts[start:end])
-                start, chars = end, 0
-
-    def _encode_together(self, texts: list[str | None]) -> Iterator[bytes]:
-        words = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        known = self.known
-        new = {w for of_text in words for w in of_text} - known.keys()
-        # Each word as letters (ASCII ones in lower case) and the punctuation behind them.
-        parts = {}
-        for word in new:
-            letters = word.rstrip(MARKS)
-            if letters.isalpha():
-                marks = word[len(letters):]
-                parts[word] = letters.lower() if letters.isascii() else letters, marks
-        self._learn(new - parts.keys() | {part for both in parts.values() for part in both})
-        for word, (letters, marks) in parts.items():
-            known[word] = known[letters] + known[marks] if marks else known[letters]
-        return (b"".join([known[w] for w in of_text]) for of_text in words)
-
-    def _learn(self, words: set[str]) -> None:
-        new = list(words - self.known.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, found))
+        self.of_letters = Tokenizer(self.tokenizer.model)
+        self.of_letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+
+    def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """Packed ids of each text, worked out for a bounded number of bytes at a time."""
+        texts = pc.fill_null(texts, "")
+        group = np.cumsum(pc.binary_length(texts), dtype=np.int64) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            # Spark may send strings with 64-bit offsets, which so few bytes don't need.
+            yield from self._encode_together(texts[start:end].cast(pa.string()))
+
+    def _encode_together(self, texts: pa.StringArray) -> Iterator[bytes]:
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.values.dictionary_encode()
+        ids = self._ids_of_words(words.dictionary).take(words.indices)
+        # The ids of all words lie next to each other, so those of a text are one range of bytes.
+        _, ends_of_words, joined = ids.buffers()
+        ends = np.frombuffer(ends_of_words, np.int32)[np.asarray(split.offsets)].tolist()
+        return (joined[start:end].to_pybytes() for start, end in zip(ends, ends[1:]))
+
+    def _ids_of_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        parts = pc.extract_regex(words, LETTERS_AND_MARKS)
+        letters = pc.utf8_lower(pc.struct_field(parts, "letters")).dictionary_encode()
+        marks = pc.struct_field(parts, "marks").dictionary_encode()
+        ids = pc.binary_join_element_wise(
+            self._ids_of_letters(letters.dictionary).take(letters.indices),
+            self._ids_of_any(marks.dictionary).take(marks.indices), b"")
+        others = parts.is_null()
+        return pc.replace_with_mask(ids, others, self._ids_of_any(words.filter(others)))
+
+    def _ids_of_any(self, words: pa.StringArray) -> pa.BinaryArray:
+        found = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([array("I", x.ids).tobytes() for x in found], pa.binary())
+
+    def _ids_of_letters(self, words: pa.StringArray) -> pa.BinaryArray:
+        starts = range(0, len(words), WORDS_AT_ONCE)
+        texts = pc.binary_join(pa.ListArray.from_arrays([*starts, len(words)], words), " ")
+        ids, n_ids = array("I"), np.zeros(len(words) + 1, np.int32)
+        for start, text in zip(starts, texts.to_pylist()):
+            found = self.of_letters.encode(text, add_special_tokens=False)
+            ids.extend(found.ids)
+            counts = np.bincount(found.word_ids)
+            n_ids[start + 1:start + 1 + len(counts)] = counts
+        ends = np.cumsum(n_ids * ID_BYTES, dtype=np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(words),
+                                           [None, pa.py_buffer(ends), pa.py_buffer(ids)])
 
 
 def to_planes(ids: bytes) -> list[bytes]:
@@ -114,7 +134,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Of this task alone: task processes are kept, and would keep its words. A task has one core.
+        # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordEncoder(definition.value)
         shard = TaskContext.get().partitionId()
@@ -129,7 +149,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                 list(CHUNK_FIELDS))
 
         for batch in batches:
-            texts = encoder.encode(batch.column("text").to_pylist())
+            texts = encoder.encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)

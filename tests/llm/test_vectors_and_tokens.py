@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,6 +54,42 @@ def test_token_files_of_an_empty_table(spark, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "ids")).count() == 0
 
 
+def word_tokenizer() -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], queries.WORD_TOKENIZER), "rb") as file:
+        return file.read()
+
+
+def test_only_other_than_plain_words_are_cleaned_and_split():
+    encoder = token_files.WordEncoder(word_tokenizer())
+    cleaned = []
+
+    class Recorded:
+        def encode_batch_fast(self, words, **options):
+            cleaned.extend(words)
+            return tokenizer.encode_batch_fast(words, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Recorded()
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdeéñжA", k=9)) for _ in range(1000)]
+    texts = [" ".join(words) + ".", ",\n".join(words), "it's 4"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(cleaned) == ["", ",", ".", "4", "it's"]
+
+
+def test_every_letter_and_mark_in_words(monkeypatch):
+    monkeypatch.setattr(token_files, "BYTES_AT_ONCE", 2000)
+    encoder = token_files.WordEncoder(word_tokenizer())
+    characters = [chr(i) for i in range(0x21, 0x530)]
+    texts = [f"{c} a{c} {c}B x{c}, {c}{c}.s '{c} {c}'s" for c in characters] + [None, "", " "]
+    texts += [f"{a}{c}" for a in "eIi=K" for c in "\u0301\u0307\u0338"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts)[3:])]
+    tokenizer = encoder.tokenizer
+    assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[3:]]
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
+    assert list(encoder.encode(pa.array([None, ""], pa.large_string()))) == [b"", b""]
+
+
 def test_whole_numbers(spark):
     rows = [(0, [0.5, -0.001]), (1, [float("nan"), 1.0]), (2, [float("inf"), 1.0]), (3, [1.0, None]),
             (4, [1.0]), (5, None), (6, [1.0, 2.0, 3.0]), (7, [-float("inf"), 0.0])]
