@@ -111,3 +111,25 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str],
         for folder in own:
             path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Shuffles of jobs that run inside the block have ``count`` partitions, which stay apart.
+
+    For steps that make many more rows than they read, where partitions chosen by the size
+    of the input would each hold too much.
+    """
+    own = {"spark.sql.shuffle.partitions": str(count),
+           "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in own}
+    try:
+        for key, value in own.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -52,6 +52,40 @@ def test_pairs_of_a_list_longer_than_many_blocks(spark, monkeypatch):
             lists, least)
 
 
+def test_tasks_that_count_pairs_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 2000, raising=False)
+    key = "spark.sql.shuffle.partitions"
+    before, context = spark.conf.get(key), spark.sparkContext
+    rng = random.Random(3)
+    lists = [",".join(str(rng.randrange(100, 400)) for _ in range(60)) for _ in range(40)]
+    base = write_tables(spark, number_lists=(
+        [(i, "20240101", line) for i, line in enumerate(lists)],
+        "list_id bigint, day_id string, line string"))
+    context.setJobGroup("pairs", "counts pairs")
+    try:
+        got = numbers.numbers_looked_up_together(spark, base).collect()
+    finally:
+        context._jsc.clearJobGroup()
+    assert {(r.number_a, r.number_b): (r.lists, r.similarity) for r in got} == pairs_in(lists, 3)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup("pairs")
+              for stage in status.getJobInfo(job).stageIds]
+    made = sum(math.comb(len(set(line.split(","))), 2) for line in lists)
+    assert sum(stage.numTasks >= made / 2500 for stage in stages if stage) >= 2
+    assert spark.conf.get(key) == before
+
+
+def test_pairs_of_lists_without_text_and_with_one_id(spark):
+    rows = [(1, "20240101", "110,120"), (1, "20240101", "110,119"), (2, "20240101", "110,120"),
+            (3, "20240101", None), (4, None, "119,,120")]
+    base = write_tables(spark, number_lists=(rows, "list_id bigint, day_id string, line string"))
+    got = numbers.numbers_looked_up_together(spark, base, min_lists=1).collect()
+    # Lists with the same id count as one list that holds the tokens of both.
+    assert sorted((r.number_a, r.number_b, r.lists, r.similarity) for r in got) == [
+        ("110", "110", 1, 0.2), ("110", "119", 2, 2 / 3), ("110", "120", 3, 1.0),
+        ("119", "120", 2, 2 / 3)]
+
+
 def test_grouped_median(spark):
     rng = random.Random(2)
     values = [(k, float(rng.randrange(40))) for k in (1, 1, 1, 1, 2, 3) for _ in range(150)]
