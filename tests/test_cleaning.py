@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.functions.phone import accepted_number, strip_hyphens
+from logweave.operators.geo import has_range_problems
 from logweave.plans import api, geography, numbers, pageviews
 from tests.tables import LOG_SCHEMA, RECEIVED, geo_tables, onoff_line, write_tables
 
@@ -96,6 +97,23 @@ def test_overlaps(spark):
                    (100, 155, "overlap"), (150, 155, "overlap"), (70000, 131072, "overlap")]
 
 
+@pytest.mark.parametrize("ranges, bad", [
+    ([], False), ([(0, 10), (11, 70000), (70001, 300000), (300001, 300001)], False),
+    ([(5, 4)], True), ([(0, 10), (10, 20)], True), ([(7, 7), (7, 7)], True),
+    ([(0, 400000), (70000, 70001)], True), ([(0, 65536), (65536, 65540)], True),
+    ([(0, 90), (10, 20), (30, 40)], True), ([(0, None), (None, 5), (3, 9)], False)])
+def test_range_check_reads_each_range_once(spark, ranges, bad):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        seen.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize(ranges, 2).map(noted)
+    assert has_range_problems(spark.createDataFrame(rows, "start_ip long, end_ip long")) == bad
+    assert seen.value == len(ranges)
+
+
 def test_number_tokens(spark):
     base = write_tables(spark, number_lists=([(1, "20240101", "110,120,110,,7"),
                                               (2, "20240101", "120,110, 110,95000")],
